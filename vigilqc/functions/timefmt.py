@@ -2,7 +2,7 @@
 
 Everything is a native Spark expression, so parsing and arithmetic stay inside
 whole-stage codegen. Instants are handled as microseconds since the epoch computed
-from zone-free arithmetic (``timestamp_diff`` on TIMESTAMP_NTZ values), so results do
+by field arithmetic on TIMESTAMP_NTZ values (date, hour, minute, second), so results do
 not depend on the session time zone.
 
 Zone placement follows java.time, which Spark uses: a wall clock skipped by a spring
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PACIFIC = "America/Los_Angeles"
@@ -26,7 +26,22 @@ _WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 _FORM = (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
          r" ([AaPp][Mm])$")
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no process or session zone touches it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return ntz_literal(_dt.datetime(1970, 1, 1))
+
+
+def ntz_micros(wall: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ value, by field arithmetic."""
+    w = _col(wall)
+    return (F.unix_date(F.to_date(w)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(w).cast("long") * F.lit(3_600_000_000)
+            + F.minute(w).cast("long") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), w) * F.lit(1_000_000)).cast("long"))
 
 
 def _col(c: Column | str) -> Column:
@@ -61,8 +76,7 @@ def parse_timestamp_12h(text: Column | str) -> Column:
 
 def wall_micros(wall: Column | str, zone: str) -> Column:
     """Microseconds since the epoch of a wall clock read in ``zone``."""
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(wall))
-    return F.timestamp_diff("MICROSECOND", _EPOCH, utc_wall)
+    return ntz_micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(wall)))
 
 
 def wall_to_instant(wall: Column | str, zone: str) -> Column:
@@ -72,7 +86,7 @@ def wall_to_instant(wall: Column | str, zone: str) -> Column:
 
 def instant_to_wall(instant: Column | str, zone: str) -> Column:
     """The TIMESTAMP_NTZ wall clock of an instant in ``zone``."""
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH)
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
@@ -81,62 +95,85 @@ def convert_wall(wall: Column | str, from_zone: str, to_zone: str) -> Column:
     return F.convert_timezone(F.lit(from_zone), F.lit(to_zone), _col(wall))
 
 
-def dst_kind(wall: Column | str, zone: str) -> Column:
-    """'skipped', 'repeated' or NULL for a wall clock around a zone's clock changes.
+def with_dst_kind(df: DataFrame, wall: str, zone: str, name: str = "kind") -> DataFrame:
+    """Add ``name``: 'skipped', 'repeated' or NULL for a wall clock around clock changes.
 
     Skipped: the chosen instant reads back as another wall clock. Repeated: a later
-    instant, one offset change further on, reads back as the same wall clock.
+    instant, one offset change further on, reads back as the same wall clock. The
+    steps are separate projections so each conversion is computed once per row.
     """
-    w = _col(wall)
-    us = wall_micros(w, zone)
+    t = "__dst_"
     hour_us = F.lit(3_600_000_000)
-    back = instant_to_wall(F.timestamp_micros(us), zone)
-    offset_now = F.timestamp_diff("MICROSECOND", _EPOCH, back) - us
-    later = us + F.lit(2) * hour_us
-    later_wall = instant_to_wall(F.timestamp_micros(later), zone)
-    offset_later = F.timestamp_diff("MICROSECOND", _EPOCH, later_wall) - later
-    twin = instant_to_wall(F.timestamp_micros(us + (offset_now - offset_later)), zone)
-    return (F.when(w.isNull(), F.lit(None).cast("string"))
-            .when(back != w, F.lit("skipped"))
-            .when((offset_later < offset_now) & (twin == w), F.lit("repeated")))
-
-
-def calendar_diff(wall: Column | str, zone: str, as_of: _dt.datetime, as_of_zone: str) -> Column:
-    """Struct(years, months, days, hours, minutes, direction) from ``wall`` to ``as_of``.
+    out = (df.withColumn(t + "us", wall_micros(wall, zone))
+           .withColumn(t + "back", instant_to_wall(F.timestamp_micros(F.col(t + "us")), zone))
+           .withColumn(t + "off", ntz_micros(F.col(t + "back"))
+                       - F.col(t + "us"))
+           .withColumn(t + "later", F.col(t + "us") + F.lit(2) * hour_us)
+           .withColumn(t + "off2", ntz_micros(
+               instant_to_wall(F.timestamp_micros(F.col(t + "later")), zone)) - F.col(t + "later"))
+           .withColumn(t + "twin", instant_to_wall(F.timestamp_micros(
+               F.col(t + "us") + F.col(t + "off") - F.col(t + "off2")), zone)))
+    w = F.col(wall)
+    kind = (F.when(w.isNull(), F.lit(None).cast("string"))
+            .when(F.col(t + "back") != w, F.lit("skipped"))
+            .when((F.col(t + "off2") < F.col(t + "off")) & (F.col(t + "twin") == w),
+                  F.lit("repeated")))
+    out = out.withColumn(name, kind)
+    return out.drop(*[c for c in out.columns if c.startswith(t)])
+
+
+def with_calendar_diff(df: DataFrame, wall: str, zone: str, as_of: _dt.datetime | Column,
+                       as_of_zone: str, name: str = "diff") -> DataFrame:
+    """Add ``name``: struct(years, months, days, hours, minutes, direction) to ``as_of``.
 
     The ends are ordered by instant as early and late, each keeping its own wall clock
     and zone. Whole months m are the first of m0, m0-1, m0-2 whose anchor (early's wall
     clock plus m months, day clamped, read in early's zone) is not after late, where m0
     is the month distance of the wall clocks; a negative m counts as 0. Days, hours and
-    minutes split the real time from that anchor to late; seconds are dropped.
+    minutes split the real time from that anchor to late; seconds are dropped. Each
+    step is its own projection so the zone conversions are computed once per row.
     """
-    p = _col(wall)
-    a = F.lit(as_of).cast("timestamp_ntz")
-    p_us = wall_micros(p, zone)
-    a_us = wall_micros(a, as_of_zone)
-    p_first = p_us <= a_us
-    early = F.when(p_first, p).otherwise(a)
-    late = F.when(p_first, a).otherwise(p)
-    late_us = F.when(p_first, a_us).otherwise(p_us)
-    m0 = (F.lit(12) * (F.year(late) - F.year(early)) + F.month(late) - F.month(early))
-
-    def anchor_us(m: Column) -> Column:
-        return F.when(p_first, wall_micros(F.timestamp_add("MONTH", m, p), zone)) \
-                .otherwise(wall_micros(F.timestamp_add("MONTH", m, a), as_of_zone))
-
-    m = (F.when(anchor_us(m0) <= late_us, m0)
-         .when(anchor_us(m0 - 1) <= late_us, m0 - 1)
-         .otherwise(m0 - 2))
-    m = F.greatest(m, F.lit(0))
-    rest_minutes = F.floor((late_us - anchor_us(m)) / F.lit(60_000_000)).cast("long")
+    t = "__cd_"
+    a = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
+
+    def c(n: str) -> Column:
+        return F.col(t + n)
+
+    out = (df.withColumn(t + "p", F.col(wall)).withColumn(t + "a", a)
+           .withColumn(t + "p_us", wall_micros(c("p"), zone))
+           .withColumn(t + "a_us", wall_micros(c("a"), as_of_zone))
+           .withColumn(t + "first", c("p_us") <= c("a_us")))
+    early = F.when(c("first"), c("p")).otherwise(c("a"))
+    late = F.when(c("first"), c("a")).otherwise(c("p"))
+    out = (out.withColumn(t + "early_us", F.when(c("first"), c("p_us")).otherwise(c("a_us")))
+           .withColumn(t + "late_us", F.when(c("first"), c("a_us")).otherwise(c("p_us")))
+           .withColumn(t + "m0", F.lit(12) * (F.year(late) - F.year(early))
+                       + F.month(late) - F.month(early)))
+
+    def anchor_us(k: int) -> Column:
+        m = c("m0") - F.lit(k)
+        return F.when(c("first"), wall_micros(F.timestamp_add("MONTH", m, c("p")), zone)) \
+                .otherwise(wall_micros(F.timestamp_add("MONTH", m, c("a")), as_of_zone))
+
+    out = (out.withColumn(t + "a0", anchor_us(0)).withColumn(t + "a1", anchor_us(1))
+           .withColumn(t + "a2", anchor_us(2)))
+    out = out.withColumn(t + "k", F.when(c("a0") <= c("late_us"), F.lit(0))
+                         .when(c("a1") <= c("late_us"), F.lit(1)).otherwise(F.lit(2)))
+    out = out.withColumn(t + "m_raw", c("m0") - c("k"))
+    out = (out.withColumn(t + "m", F.greatest(c("m_raw"), F.lit(0)))
+           .withColumn(t + "anchor", F.when(c("m_raw") < 0, c("early_us"))
+                       .when(c("k") == 0, c("a0")).when(c("k") == 1, c("a1")).otherwise(c("a2"))))
+    out = out.withColumn(t + "rest", F.floor((c("late_us") - c("anchor")) / F.lit(60_000_000))
+                         .cast("long"))
     diff = F.struct(
-        F.floor(m / 12).cast("int").alias("years"),
-        (m % 12).cast("int").alias("months"),
-        F.floor(rest_minutes / 1440).cast("int").alias("days"),
-        F.floor((rest_minutes % 1440) / 60).cast("int").alias("hours"),
-        (rest_minutes % 60).cast("int").alias("minutes"),
-        F.when(p_first, F.lit("ago")).otherwise(F.lit("from now")).alias("direction"))
-    return F.when(p.isNotNull(), diff)
+        F.floor(c("m") / 12).cast("int").alias("years"),
+        (c("m") % 12).cast("int").alias("months"),
+        F.floor(c("rest") / 1440).cast("int").alias("days"),
+        F.floor((c("rest") % 1440) / 60).cast("int").alias("hours"),
+        (c("rest") % 60).cast("int").alias("minutes"),
+        F.when(c("first"), F.lit("ago")).otherwise(F.lit("from now")).alias("direction"))
+    out = out.withColumn(name, F.when(c("p").isNotNull() & c("a").isNotNull(), diff))
+    return out.drop(*[x for x in out.columns if x.startswith(t)])
 
 
 def relative_time_text(diff: Column | str) -> Column:

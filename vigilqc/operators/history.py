@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from vigilqc.functions.labels import (long_date_label_of, parse_long_date_label,
                                       week_label_of)
+from vigilqc.functions.timefmt import ntz_literal
 from vigilqc.operators.qc import rule_counts
 
 RULE_COUNT_HISTORY_SCHEMA = T.StructType([
@@ -140,7 +141,7 @@ def flagged_snapshot(vendor_table: DataFrame, batch_id: str, run_time: _dt.datet
     from vigilqc.operators.qc import failed_records
     rows = failed_records(vendor_table.where(F.col("batch_id") == F.lit(batch_id)))
     return (rows.select("vendor_id", "patient_id", "case_id", "qc_rule_no").distinct()
-            .withColumn("process_datetime", F.lit(run_time).cast("timestamp_ntz")))
+            .withColumn("process_datetime", ntz_literal(run_time)))
 
 
 def write_flagged_snapshot(spark: SparkSession, history_path: str, snapshot: DataFrame,
@@ -189,3 +190,52 @@ def weekly_exception_totals(weekly: DataFrame) -> DataFrame:
     return (dated.groupBy("source", "run_date")
             .agg(F.sum("count").alias("total_count"),
                  F.count_distinct("qc_rule_no").alias("n_rules")))
+
+
+# Reference SQL (DuckDB) for the history jobs with their default parameters.
+
+RULE_COUNT_HISTORY_LOAD_SQL = """
+SELECT '2025122901' AS batch_id, 'VESTRAL' AS vendor_name, qc_rule_no, qc_rule, count(*) AS count
+FROM vendor_qc_rows WHERE vendor_id = 'VESTRAL' AND qc_rule_no <> 0
+GROUP BY qc_rule_no, qc_rule
+"""
+
+WEEKLY_EXCEPTION_COUNT_LOAD_SQL = """
+SELECT 'December 29, 2025' AS week, 'VESTRAL' AS source, qc_rule_no, count(*) AS count
+FROM vendor_qc_rows WHERE vendor_id = 'VESTRAL' AND qc_rule_no <> 0
+GROUP BY qc_rule_no, qc_rule
+"""
+
+RULE_WEEK_HISTORY_LOAD_SQL = """
+SELECT '2025122901' AS batch_id, 'KORIMED' AS source_name, qc_rule_no, qc_rule,
+       count(*) AS record_count, '52 2025' AS week_label
+FROM vendor_qc_rows WHERE vendor_id = 'KORIMED' AND qc_rule_no <> 0
+GROUP BY qc_rule_no, qc_rule
+"""
+
+RULE_COUNT_HISTORY_DEDUP_SQL = """
+SELECT *, count(*) OVER (PARTITION BY batch_id, vendor_name, qc_rule_no, qc_rule) > 1 AS conflicting
+FROM (SELECT DISTINCT batch_id, vendor_name, qc_rule_no, qc_rule, count FROM rule_count_hist)
+"""
+
+RULE_COUNT_TREND_SQL = """
+WITH d AS (SELECT DISTINCT batch_id, vendor_name, qc_rule_no, qc_rule, count FROM rule_count_hist),
+t AS (SELECT vendor_name, batch_id, qc_rule_no, CAST(sum(count) AS BIGINT) AS total
+      FROM d GROUP BY vendor_name, batch_id, qc_rule_no),
+b AS (SELECT vendor_name, batch_id,
+             lag(batch_id) OVER (PARTITION BY vendor_name ORDER BY batch_id) AS prev_batch
+      FROM (SELECT DISTINCT vendor_name, batch_id FROM rule_count_hist))
+SELECT t.vendor_name, t.batch_id, t.qc_rule_no, t.total,
+       CASE WHEN b.prev_batch IS NULL THEN NULL ELSE coalesce(p.total, 0) END AS prev_total,
+       t.total - CASE WHEN b.prev_batch IS NULL THEN NULL ELSE coalesce(p.total, 0) END AS change
+FROM t JOIN b ON t.vendor_name = b.vendor_name AND t.batch_id = b.batch_id
+LEFT JOIN t p ON p.vendor_name = t.vendor_name AND p.batch_id = b.prev_batch
+             AND p.qc_rule_no = t.qc_rule_no
+"""
+
+WEEKLY_EXCEPTION_TOTALS_SQL = """
+SELECT source, CAST(try_strptime(week, '%B %d, %Y') AS DATE) AS run_date,
+       CAST(sum(count) AS BIGINT) AS total_count, count(DISTINCT qc_rule_no) AS n_rules
+FROM (SELECT DISTINCT week, source, qc_rule_no, count FROM weekly_exception_hist)
+GROUP BY ALL
+"""
