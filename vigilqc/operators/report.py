@@ -144,3 +144,33 @@ def run_report(spark: SparkSession, qc: DataFrame, history: DataFrame, cfg: Repo
     elif default_paths:
         outbound = report_path
     return ReportResult(cfg.vendor_id, report_path, cfg.qc_bucket, outbound, written)
+
+
+def _report_sql(vendor: str, sheets: tuple[str, str, str], path: str, select_list: str) -> str:
+    from vigilqc.operators.runs import NEWLY_FLAGGED_ALL_VENDORS_SQL
+    return f"""
+SELECT 'details' AS section, '{sheets[0]}' AS sheet_name, '{path}' AS report_path,
+       (SELECT count(*) FROM (SELECT DISTINCT {select_list} FROM vendor_qc_rows
+                              WHERE vendor_id = '{vendor}' AND qc_rule_no <> 0)) AS row_count
+UNION ALL
+SELECT 'counts', '{sheets[1]}', '{path}',
+       (SELECT count(*) FROM (SELECT DISTINCT qc_rule_no, qc_rule FROM vendor_qc_rows
+                              WHERE vendor_id = '{vendor}' AND qc_rule_no <> 0))
+UNION ALL
+SELECT 'newly_flagged', '{sheets[2]}', '{path}',
+       (SELECT count(*) FROM ({NEWLY_FLAGGED_ALL_VENDORS_SQL}) WHERE vendor_id = '{vendor}')
+"""
+
+
+_KORIMED_COLUMNS = ("patient_id, case_id, qc_rule_no, qc_rule, drug_code, ship_date, case_status, "
+                    "upper(trim(drug_code, ' ')), prescriber.ref")
+
+# Reference SQL (DuckDB) for the report jobs with their default parameters: the KORIMED
+# report in prod under its configured path, and in qa under the default naming.
+QC_REPORT_RUN_SQL = _report_sql(
+    "KORIMED", ("Korimed Exceptions", "Rule Counts", "New Cases vs Prior Run"),
+    "qc-reports-prod.example.invalid/reports/prod/korimed/qc_korimed_2025122901", _KORIMED_COLUMNS)
+
+QC_REPORT_DEFAULT_PATHS_SQL = _report_sql(
+    "KORIMED", ("Korimed Exceptions", "Rule Counts", "New Cases vs Prior Run"),
+    "qc-reports-qa.example.invalid/qc_reports/qa/PCD2_Exception_KORIMED_2025122901", _KORIMED_COLUMNS)
