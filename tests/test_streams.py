@@ -20,7 +20,10 @@ def deliver(table: pa.Table, folder: str, chunks: range, n_chunks: int, order_by
     table = table.sort_by(order_by)
     size = -(-table.num_rows // n_chunks)
     for i in chunks:
-        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"delivery_{i:03d}.parquet"))
+        path = os.path.join(folder, f"delivery_{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), path)
+        # deliveries arrive in order: the file source orders them by modification time
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
 
 
 def run_twice(spark, scratch, name, order_by, start, n_chunks=6):
@@ -89,3 +92,23 @@ def test_weekly_counts_window_starts_monday(spark, lateness):
     out = qc_streams.weekly_event_counts_stream(df, lateness_days=1)
     starts = sorted(r.window_start for r in out.collect())
     assert starts == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8)]
+
+
+def test_newly_flagged_stream_equals_backfill(spark, scratch_dir):
+    from vigilqc.operators import runs
+    from vigilqc.streaming import flagged_stream
+    src = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "flagged_case_hist.parquet"))
+    src = src.filter(pa.compute.is_valid(src["process_datetime"]))
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    schema = table(spark, "flagged_case_hist").schema
+    base = os.path.join(scratch_dir, "state")
+    deliver(src, landing, range(0, 4), 8, "process_datetime")
+    flagged_stream.start_newly_flagged(
+        qc_streams.parquet_stream(spark, landing, schema, files_per_batch=1), base).awaitTermination()
+    deliver(src, landing, range(4, 8), 8, "process_datetime")
+    flagged_stream.start_newly_flagged(
+        qc_streams.parquet_stream(spark, landing, schema, files_per_batch=2), base).awaitTermination()
+    flagged_stream.finish(spark, base)
+    got = flagged_stream.emitted(spark, base)
+    assert spark_rows(got) == spark_rows(runs.newly_flagged_backfill(table(spark, "flagged_case_hist")))

@@ -54,3 +54,13 @@ def stream_csv_folder_combine(spark: SparkSession, tables_dir: str) -> DataFrame
     files = _stream(spark, tables_dir, "csv_drop_files")
     return _run(spark, "stream_csv_folder_combine",
                 lambda out, ck: file_streams.start_csv_combine(files, out, ck))
+
+
+def stream_newly_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly flagged cases per run, emitted as snapshots stream in; the stream then ends."""
+    from vigilqc.streaming import flagged_stream
+    rows = _stream(spark, tables_dir, "flagged_case_hist")
+    base = run_dir(spark, "stream_newly_flagged")
+    flagged_stream.start_newly_flagged(rows, base).awaitTermination()
+    flagged_stream.finish(spark, base)
+    return flagged_stream.emitted(spark, base)
