@@ -160,7 +160,7 @@ def test_written_csv_round_trips(spark, scratch_dir):
     records = cc.csv_file_records(files)
     out = scratch_dir + "/combined"
     rows = csv_jobs.combine_folders(records, out).collect()
-    written = glob.glob(out + "/folder=*/*.txt")
+    written = glob.glob(out + "/combined/folder=*/*.txt")
     assert len(written) == 1
     with open(written[0], newline="", encoding="utf-8") as fh:
         parsed = list(csv.reader(fh))

@@ -95,31 +95,27 @@ def convert_wall(wall: Column | str, from_zone: str, to_zone: str) -> Column:
     return F.convert_timezone(F.lit(from_zone), F.lit(to_zone), _col(wall))
 
 
-def with_dst_kind(df: DataFrame, wall: str, zone: str, name: str = "kind") -> DataFrame:
-    """Add ``name``: 'skipped', 'repeated' or NULL for a wall clock around clock changes.
+def dst_kind(wall: Column | str, zone: str) -> Column:
+    """'skipped', 'repeated' or NULL for a wall clock around a zone's clock changes.
 
-    Skipped: the chosen instant reads back as another wall clock. Repeated: a later
-    instant, one offset change further on, reads back as the same wall clock. The
-    steps are separate projections so each conversion is computed once per row.
+    Skipped: the chosen instant reads back as another wall clock. Repeated: an instant
+    one clock change later (30 minutes, one or two hours) reads back as the same wall
+    clock. One flat expression, so a filter on it stays small when pushed down.
     """
-    t = "__dst_"
-    hour_us = F.lit(3_600_000_000)
-    out = (df.withColumn(t + "us", wall_micros(wall, zone))
-           .withColumn(t + "back", instant_to_wall(F.timestamp_micros(F.col(t + "us")), zone))
-           .withColumn(t + "off", ntz_micros(F.col(t + "back"))
-                       - F.col(t + "us"))
-           .withColumn(t + "later", F.col(t + "us") + F.lit(2) * hour_us)
-           .withColumn(t + "off2", ntz_micros(
-               instant_to_wall(F.timestamp_micros(F.col(t + "later")), zone)) - F.col(t + "later"))
-           .withColumn(t + "twin", instant_to_wall(F.timestamp_micros(
-               F.col(t + "us") + F.col(t + "off") - F.col(t + "off2")), zone)))
-    w = F.col(wall)
-    kind = (F.when(w.isNull(), F.lit(None).cast("string"))
-            .when(F.col(t + "back") != w, F.lit("skipped"))
-            .when((F.col(t + "off2") < F.col(t + "off")) & (F.col(t + "twin") == w),
-                  F.lit("repeated")))
-    out = out.withColumn(name, kind)
-    return out.drop(*[c for c in out.columns if c.startswith(t)])
+    w = _col(wall)
+    us = wall_micros(w, zone)
+    back = instant_to_wall(F.timestamp_micros(us), zone)
+    twins = [instant_to_wall(F.timestamp_micros(us + F.lit(minutes * 60_000_000)), zone) == w
+             for minutes in (30, 60, 120)]
+    repeated = twins[0] | twins[1] | twins[2]
+    return (F.when(w.isNull(), F.lit(None).cast("string"))
+            .when(back != w, F.lit("skipped"))
+            .when(repeated, F.lit("repeated")))
+
+
+def with_dst_kind(df: DataFrame, wall: str, zone: str, name: str = "kind") -> DataFrame:
+    """Add ``name`` = ``dst_kind(wall, zone)``."""
+    return df.withColumn(name, dst_kind(wall, zone))
 
 
 def with_calendar_diff(df: DataFrame, wall: str, zone: str, as_of: _dt.datetime | Column,
@@ -131,7 +127,9 @@ def with_calendar_diff(df: DataFrame, wall: str, zone: str, as_of: _dt.datetime
     clock plus m months, day clamped, read in early's zone) is not after late, where m0
     is the month distance of the wall clocks; a negative m counts as 0. Days, hours and
     minutes split the real time from that anchor to late; seconds are dropped. Each
-    step is its own projection so the zone conversions are computed once per row.
+    step is its own projection so the zone conversions are computed once per row;
+    filter rows before this step rather than on its result, since a filter pushed back
+    through the steps repeats their expressions.
     """
     t = "__cd_"
     a = as_of if isinstance(as_of, Column) else ntz_literal(as_of)

@@ -119,8 +119,16 @@ def replace_partition(spark: SparkSession, table_path: str, schema: T.StructType
 
 
 def write_partitioned(rows: DataFrame, table_path: str, partition_cols: list[str],
-                      mode: str = "append") -> None:
-    rows.write.mode(mode).partitionBy(*partition_cols).parquet(table_path)
+                      mode: str = "append", max_records_per_file: int = 5_000_000) -> None:
+    """Write ``rows`` partitioned by ``partition_cols``.
+
+    Rows are first shuffled by the partition columns, so each partition directory gets
+    its files from one task instead of one file from every task; ``maxRecordsPerFile``
+    splits a hot partition into several files.
+    """
+    (rows.repartition(*partition_cols).write.mode(mode)
+     .option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(*partition_cols).parquet(table_path))
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:

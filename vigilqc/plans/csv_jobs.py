@@ -15,9 +15,16 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_folders(records: DataFrame, out_dir: str) -> DataFrame:
-    """Write each folder's combined CSV under ``out_dir`` and return the combined rows."""
-    cc.write_combined(records, cc.folder_headers(records), out_dir)
-    return cc.combined_rows(records)
+    """Write each folder's combined CSV under ``out_dir`` and return the combined rows.
+
+    The parsed records are written once (``out_dir/_records``, parquet) so the combined
+    CSV and the returned rows both read them instead of parsing every file twice.
+    """
+    spark = records.sparkSession
+    records.write.mode("overwrite").parquet(f"{out_dir}/_records")
+    parsed = spark.read.parquet(f"{out_dir}/_records")
+    cc.write_combined(parsed, cc.folder_headers(parsed), f"{out_dir}/combined")
+    return cc.combined_rows(parsed)
 
 
 def csv_folder_combine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

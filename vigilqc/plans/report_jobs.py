@@ -78,7 +78,21 @@ def run_all_vendors(spark: SparkSession, tables_dir: str, env: str, batch_id: st
         qc = tables.read_table(spark, tables_dir, cfg.qc_table)
         if cfgops.select_list_has_rule_no(spark, qc, cfg.qc_columns):
             valid.append(cfg)
-    return [build_report(spark, tables_dir, cfg, batch_id, publish=publish) for cfg in valid]
+    return _each_vendor(lambda cfg: build_report(spark, tables_dir, cfg, batch_id, publish=publish),
+                        valid)
+
+
+def _each_vendor(fn, configs: list, parallel: int = 4) -> list:
+    """Run ``fn`` for every vendor config; vendors' Spark jobs are submitted concurrently.
+
+    Each vendor's report is a handful of small jobs, so submitting several vendors at
+    once keeps the cluster busy; results keep the order of ``configs``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(configs) <= 1:
+        return [fn(c) for c in configs]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(configs))) as pool:
+        return list(pool.map(fn, configs))
 
 
 def qc_report_all_vendors(spark: SparkSession, tables_dir: str, env: str = "dev",
@@ -93,16 +107,15 @@ def publish_all(spark: SparkSession, tables_dir: str, env: str, batch_id: str) -
     """Publish every complete report of ``env``/``batch_id`` to its outbound path."""
     conf = tables.qc_report_conf(spark, tables_dir)
     root = storage_root(spark)
-    rows = []
-    for cfg in cfgops.configs_for_env(conf, env):
+
+    def publish(cfg):
         copy = not cfg.outbound_is_report(batch_id)
         report_path = cfg.report_path(batch_id)
         target = cfg.outbound_path() if copy else report_path
-        published = rep.publish_report(spark, root, report_path, target, copy)
-        if published is None:
-            continue
-        rows.extend((cfg.vendor_id, name, cfg.outbound_path(), copy, count) for name, count in published)
-    return rows
+        published = rep.publish_report(spark, root, report_path, target, copy) or []
+        return [(cfg.vendor_id, name, cfg.outbound_path(), copy, count) for name, count in published]
+
+    return [row for rows in _each_vendor(publish, cfgops.configs_for_env(conf, env)) for row in rows]
 
 
 def qc_report_outbound_publish(spark: SparkSession, tables_dir: str, env: str = "dev",

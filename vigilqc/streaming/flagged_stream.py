@@ -96,7 +96,8 @@ def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool
         rows = (batch.where(F.col("process_datetime").isNotNull())
                 .select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime",
                         F.lit(epoch).cast("long").alias("epoch")))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartition("vendor_id", "process_datetime").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("vendor_id", "process_datetime", "epoch").parquet(f"{base}/store"))
         emit_complete_runs(spark, base, epoch)
 
