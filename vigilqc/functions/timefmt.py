@@ -13,6 +13,8 @@ in autumn takes the earlier instant (01:30 PDT = 08:30 UTC).
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import zoneinfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,25 +52,26 @@ def _col(c: Column | str) -> Column:
 
 def normalize_spaces(text: Column | str) -> Column:
     """Collapse every whitespace run to one space and drop it at both ends."""
-    collapsed = F.regexp_replace(_col(text), _WS + "+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return F.trim(F.regexp_replace(_col(text), _WS + "+", " "))
 
 
 def parse_timestamp_12h(text: Column | str) -> Column:
     """Parse 'MM/DD/YYYY hh:mm:ss AM/PM' into a TIMESTAMP_NTZ wall clock, else NULL.
 
     Fields have one or two digits (the year exactly four), AM/PM in any case, hour
-    1..12, minute and second 0..59, and the date must exist.
+    1..12, minute and second 0..59, and the date must exist. The text is normalised
+    once, matched once and split once, so the expression stays cheap even where the
+    optimizer repeats it.
     """
     s = normalize_spaces(text)
-    ok = s.rlike(_FORM)
+    parts = F.split(s, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, _FORM, i).try_cast("int")
+        return F.get(parts, i).try_cast("int")
 
-    month, day, year, hour, minute, second = (part(i) for i in range(1, 7))
-    pm = F.upper(F.regexp_extract(s, _FORM, 7)) == F.lit("PM")
-    valid = (ok & (year >= 1) & hour.between(1, 12) & minute.between(0, 59)
+    month, day, year, hour, minute, second = (part(i) for i in range(6))
+    pm = F.upper(F.get(parts, 6)) == F.lit("PM")
+    valid = (s.rlike(_FORM) & (year >= 1) & hour.between(1, 12) & minute.between(0, 59)
              & second.between(0, 59) & month.between(1, 12) & day.between(1, 31))
     hour24 = (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
@@ -113,6 +116,29 @@ def dst_kind(wall: Column | str, zone: str) -> Column:
             .when(repeated, F.lit("repeated")))
 
 
+@functools.lru_cache(maxsize=32)
+def transition_dates(zone: str, first_year: int = 1900, last_year: int = 2100) -> tuple[_dt.date, ...]:
+    """Local dates on which ``zone`` changes its UTC offset (about two a year)."""
+    tz = zoneinfo.ZoneInfo(zone)
+    day = _dt.datetime(first_year, 1, 1, 12)
+    end = _dt.datetime(last_year, 12, 31, 12)
+    dates = []
+    previous = day.replace(tzinfo=tz).utcoffset()
+    while day <= end:
+        nxt = day + _dt.timedelta(days=1)
+        offset = nxt.replace(tzinfo=tz).utcoffset()
+        if offset != previous:
+            dates.append(nxt.date())
+        previous = offset
+        day = nxt
+    return tuple(dates)
+
+
+def near_clock_change(wall: Column | str, zone: str) -> Column:
+    """Cheap test: the wall clock's date is a day on which the zone changes offset."""
+    return F.to_date(_col(wall)).isin(list(transition_dates(zone)))
+
+
 def with_dst_kind(df: DataFrame, wall: str, zone: str, name: str = "kind") -> DataFrame:
     """Add ``name`` = ``dst_kind(wall, zone)``."""
     return df.withColumn(name, dst_kind(wall, zone))

@@ -73,7 +73,7 @@ def pacific_relative_time(spark: SparkSession, tables_dir: str,
 
 def dst_edge_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed times that fall in a spring gap or autumn overlap, and the instant chosen."""
-    p = _parsed(spark, tables_dir).where(F.col("pacific_wall").isNotNull())
+    p = _parsed(spark, tables_dir).where(tf.near_clock_change("pacific_wall", tf.PACIFIC))
     k = tf.with_dst_kind(p.select("entry_id", "pacific_wall"), "pacific_wall", tf.PACIFIC)
     k = k.withColumn("utc_ts", tf.wall_to_instant("pacific_wall", tf.PACIFIC))
-    return k.where(F.col("kind").isNotNull()).select("entry_id", "pacific_wall", "kind", "utc_ts")
+return k.where(F.col("kind").isNotNull()).select("entry_id", "pacific_wall", "kind", "utc_ts")
