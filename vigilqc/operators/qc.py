@@ -130,11 +130,14 @@ def patient_exception_top(qc: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def duplicate_records(qc: DataFrame) -> DataFrame:
-    """Record ids sent more than once, with the number of copies."""
-    return (qc.groupBy("record_id")
-            .agg(F.any_value("vendor_id").alias("vendor_id"),
-                 F.any_value("batch_id").alias("batch_id"),
-                 F.count(F.lit(1)).alias("copies"))
+    """Record ids sent more than once, with the number of copies.
+
+    Copies of a record are equal in every column, so grouping by the id together with
+    its vendor and batch is grouping by the id, and keeps a hash aggregate (no string
+    aggregation buffers).
+    """
+    return (qc.groupBy("record_id", "vendor_id", "batch_id")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
@@ -147,11 +150,8 @@ def late_records(qc: DataFrame, limit_days: int = 7) -> DataFrame:
     late = dated.withColumn("lateness_days",
                             F.datediff("batch_date", "event_date").cast("int"))
     late = late.where(F.col("lateness_days") > F.lit(limit_days))
-    return (late.groupBy("record_id")
-            .agg(F.any_value("vendor_id").alias("vendor_id"),
-                 F.any_value("batch_id").alias("batch_id"),
-                 F.any_value("event_date").alias("event_date"),
-                 F.any_value("lateness_days").alias("lateness_days")))
+    # copies of a record are equal in every column: one row per distinct record
+    return late.select("record_id", "vendor_id", "batch_id", "event_date", "lateness_days").distinct()
 
 
 def case_patient_conflicts(qc: DataFrame) -> DataFrame:
