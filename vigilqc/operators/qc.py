@@ -47,8 +47,14 @@ def configured_projection(spark: SparkSession, df: DataFrame, select_list: str)
 
 
 def order_by_rule(df: DataFrame) -> DataFrame:
-    """Sort ascending by rule number; order within a number is unspecified."""
-    return df.orderBy(F.col("qc_rule_no").asc_nulls_first())
+    """Sort ascending by rule number; order within a number is unspecified.
+
+    There are only a dozen rule numbers, so a hash of the whole row breaks ties: the
+    range partitioning behind the sort then splits one rule's rows over many tasks
+    instead of sending each number to a single task.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.orderBy(F.col("qc_rule_no").asc_nulls_first(), spread)
 
 
 def qc_exception_details(spark: SparkSession, vendor_table: DataFrame,

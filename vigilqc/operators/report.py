@@ -15,7 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -64,8 +67,15 @@ def _uri(storage_root: str, path: str) -> str:
     return f"{storage_root.rstrip('/')}/{path.lstrip('/')}"
 
 
-def write_section(df: DataFrame, uri: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(uri)
+def write_section(df: DataFrame, uri: str) -> int:
+    """Write one section (replacing an earlier one) and return how many rows it holds.
+
+    The count is observed while writing, so no second pass over the data is needed.
+    """
+    obs = Observation(f"section_rows_{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+        .options(**CSV_OPTIONS).csv(uri)
+    return int(obs.get["rows"])
 
 
 def read_section(spark: SparkSession, uri: str) -> DataFrame:
@@ -80,8 +90,7 @@ def write_report(spark: SparkSession, sections: dict[str, DataFrame], cfg: Repor
     written = []
     for name in SECTIONS:
         uri = _uri(storage_root, f"{report_path}/{name}")
-        write_section(sections[name], uri)
-        written.append((name, sheet_names[name], read_section(spark, uri).count()))
+        written.append((name, sheet_names[name], write_section(sections[name], uri)))
     manifest = spark.createDataFrame(
         [(n, s, report_path, c) for n, s, c in written], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(
@@ -105,20 +114,21 @@ def publish_report(spark: SparkSession, storage_root: str, report_path: str,
                    outbound_path: str, copy: bool) -> list[tuple[str, int]] | None:
     """Copy a complete report's sections to ``outbound_path``, replacing an older copy.
 
-    Returns (section, row count at the outbound location), or None when the report
+    Returns (section, rows written to the outbound location), or None when the report
     lacks its manifest. With ``copy=False`` (outbound is the report itself) nothing is
-    written and the report's own counts are returned.
+    written and the manifest's counts are returned.
     """
     manifest = read_manifest(spark, storage_root, report_path)
     if manifest is None:
         return None
-    target = outbound_path if copy else report_path
+    counts = {r.section: r.row_count for r in manifest.collect()}
     out = []
     for name in SECTIONS:
         if copy:
-            write_section(read_section(spark, _uri(storage_root, f"{report_path}/{name}")),
-                          _uri(storage_root, f"{outbound_path}/{name}"))
-        out.append((name, read_section(spark, _uri(storage_root, f"{target}/{name}")).count()))
+            counts[name] = write_section(
+                read_section(spark, _uri(storage_root, f"{report_path}/{name}")),
+                _uri(storage_root, f"{outbound_path}/{name}"))
+        out.append((name, counts[name]))
     if copy:
         manifest.coalesce(1).write.mode("overwrite").json(
             _uri(storage_root, f"{outbound_path}/{MANIFEST_DIR}"))
