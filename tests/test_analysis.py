@@ -133,3 +133,32 @@ def test_anomaly_baseline_is_trailing(spark, sf01):
             assert math.isclose(r.hist_mean, np.mean(prior))
         if len(prior) > 1:
             assert math.isclose(r.hist_stddev, np.std(prior, ddof=1), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_rerun_changes_and_gaps(spark, sf01):
+    from vigilqc.plans import qc_jobs
+    df = qc_frame("sf0.01")
+    df = df.assign(date=pd.to_datetime(df.batch_id.str[:8], format="%Y%m%d").dt.date,
+                   run=df.batch_id.str[8:10])
+    runs = df.groupby(["vendor_id", "date"]).run.apply(lambda s: set(s) >= {"01", "02"})
+    both = {k for k, v in runs.items() if v}
+    f = failed(df)
+    want = {}
+    for (v, d, r, k), n in f.groupby(["vendor_id", "date", "run", "qc_rule_no"]).size().items():
+        if (v, d) in both and r in ("01", "02"):
+            cur = want.setdefault((v, d, int(k)), [0, 0])
+            cur[0 if r == "01" else 1] += n
+    got = {(r.vendor_id, r.batch_date, r.qc_rule_no): [r.first_count, r.rerun_count]
+           for r in qc_jobs.batch_rerun_changes(spark, sf01).collect()}
+    assert got == want
+    gaps = {(r.vendor_id, r.missing_date) for r in qc_jobs.vendor_batch_gaps(spark, sf01).collect()}
+    import datetime as dt
+    expected = set()
+    for v, g in df.groupby("vendor_id"):
+        present = set(g.date)
+        day = min(present) - dt.timedelta(days=min(present).weekday())
+        while day <= max(present):
+            if day not in present:
+                expected.add((v, day))
+            day += dt.timedelta(days=7)
+    assert gaps == expected

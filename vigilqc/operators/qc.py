@@ -294,3 +294,44 @@ SELECT batch_id, vendor_id AS source_name, qc_rule_no, qc_rule, count(*) AS reco
        strftime(CAST(try_strptime(substr(batch_id, 1, 8), '%Y%m%d') AS DATE), '%W %Y') AS week_label
 FROM vendor_qc_rows WHERE qc_rule_no <> 0 GROUP BY batch_id, vendor_id, qc_rule_no, qc_rule
 """
+
+
+def batch_rerun_changes(qc: DataFrame) -> DataFrame:
+    """Per vendor and batch date with a first run (01) and a rerun (02): each rule's
+    failed rows in both runs and the change. Rule texts are added up per number."""
+    runs = failed_records(qc).select(
+        "vendor_id", batch_date("batch_id").alias("batch_date"),
+        F.substring("batch_id", 9, 2).alias("run"), "qc_rule_no")
+    counts = runs.groupBy("vendor_id", "batch_date", "run", "qc_rule_no").agg(F.count(F.lit(1)).alias("n"))
+    both = (qc.select("vendor_id", batch_date("batch_id").alias("batch_date"),
+                      F.substring("batch_id", 9, 2).alias("run"))
+            .where(F.col("run").isin("01", "02")).distinct()
+            .groupBy("vendor_id", "batch_date").agg(F.count(F.lit(1)).alias("k"))
+            .where(F.col("k") == 2).select("vendor_id", "batch_date"))
+    first = counts.where(F.col("run") == "01").select("vendor_id", "batch_date", "qc_rule_no",
+                                                      F.col("n").alias("first_count"))
+    rerun = counts.where(F.col("run") == "02").select("vendor_id", "batch_date", "qc_rule_no",
+                                                      F.col("n").alias("rerun_count"))
+    joined = (first.join(rerun, ["vendor_id", "batch_date", "qc_rule_no"], "full")
+              .join(both, ["vendor_id", "batch_date"], "left_semi"))
+    f = F.coalesce("first_count", F.lit(0).cast("long"))
+    r = F.coalesce("rerun_count", F.lit(0).cast("long"))
+    return joined.select("vendor_id", "batch_date", "qc_rule_no", f.alias("first_count"),
+                         r.alias("rerun_count"), (r - f).alias("change"))
+
+
+def vendor_batch_gaps(qc: DataFrame) -> DataFrame:
+    """Mondays between a vendor's first and last batch date on which no batch arrived.
+
+    Vendors are exact ids; each vendor's expected Mondays are generated from its own
+    first and last batch date, so the work grows with vendors times weeks, not rows.
+    """
+    dates = (qc.select("vendor_id", batch_date("batch_id").alias("batch_date"))
+             .where(F.col("batch_date").isNotNull()).distinct())
+    span = dates.groupBy("vendor_id").agg(F.min("batch_date").alias("first"),
+                                          F.max("batch_date").alias("last"))
+    first_monday = F.date_sub("first", F.weekday("first"))
+    expected = span.select("vendor_id", F.explode(F.sequence(
+        first_monday, F.col("last"), F.expr("INTERVAL 7 DAYS"))).alias("batch_date"))
+    return (expected.join(dates, ["vendor_id", "batch_date"], "left_anti")
+            .select("vendor_id", F.col("batch_date").alias("missing_date")))

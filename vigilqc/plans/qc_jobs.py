@@ -97,3 +97,13 @@ def qc_config_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Config problems found before any report runs."""
     return cfgops.config_problems(spark, tables.qc_report_conf(spark, tables_dir),
                                   tables.vendor_qc_rows(spark, tables_dir))
+
+
+def batch_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rerun (02) changed in its batch's per-rule failure counts."""
+    return qcops.batch_rerun_changes(tables.vendor_qc_rows(spark, tables_dir))
+
+
+def vendor_batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly Mondays with no batch between each vendor's first and last batch."""
+    return qcops.vendor_batch_gaps(tables.vendor_qc_rows(spark, tables_dir))
