@@ -154,3 +154,15 @@ def test_outline_keeps_order_across_batches(spark):
     rows = xo.xml_outline(docs).collect()
     assert len(rows) == 10 * (2 + 3000 * 3)
     assert Counter(r.doc_id for r in rows) == {i: 9002 for i in range(10)}
+
+
+def test_text_lines_column_matches_python(spark):
+    from vigilqc.functions.text import text_lines
+    # made-up text blocks covering every line break and whitespace kind
+    samples = [None, "", "   ", " a ", "a\nb", "  a\r\n  b  \n\n c\t", "x y z", "p\x1cq\x1dr\x1es",
+               " lead and trail　", "one\x0btwo\x0cthree\x85four", "mid\rcr", "\n\nx\n\n"]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, t string")
+    got = {r.i: r.lines for r in df.select("i", text_lines("t").alias("lines")).collect()}
+    for i, s in enumerate(samples):
+        want = None if s is None else (s.strip().splitlines() if s.strip() else [])
+        assert got[i] == want, (s, got[i], want)

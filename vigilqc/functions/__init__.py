@@ -1,0 +1 @@
+"""Column expressions and the small per-row helpers that run inside Spark tasks."""

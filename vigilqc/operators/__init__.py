@@ -1,0 +1 @@
+"""DataFrame transformations: each takes and returns DataFrames (or Columns)."""

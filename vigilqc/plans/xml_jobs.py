@@ -35,13 +35,8 @@ def outline_xml_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
 
     Bytes go to the parser undecoded, so each file's byte-order mark or declared
     encoding decides how it is read. A listed path that does not exist is an error.
-    Spark's file scan produces no row for a 0-byte file, so listed files without
-    content are outlined as empty documents.
+    Listed files without content are outlined as empty documents.
     """
-    paths = [r.path for r in listing.select("path").distinct().collect()]
-    files = spark.read.format("binaryFile").load(paths)
-    norm = F.regexp_replace("path", "^file:(//)?", "")
-    keyed = files.select(norm.alias("_p"), F.col("content").alias("_content"))
-    docs = (listing.select("doc_id", norm.alias("_p")).join(keyed, "_p", "left")
-            .select("doc_id", F.coalesce("_content", F.lit(b"")).alias("xml")))
+    from vigilqc.sources.xml_files import read_xml_documents
+    docs = read_xml_documents(spark, listing)
     return xo.xml_outline(docs)
