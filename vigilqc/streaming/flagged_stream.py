@@ -4,8 +4,11 @@ A vendor's run is complete once a later run of the same vendor has arrived, or w
 the stream is finished (``finish``). Each micro-batch:
 
 1. stores its rows in a run store partitioned by vendor, run time and micro-batch id
-   (a replayed micro-batch overwrites only its own partitions);
-2. finds the complete runs not yet emitted, using a ledger of emitted runs;
+   (a replayed micro-batch overwrites only its own partitions), and the runs it saw in
+   a small runs table;
+2. finds the complete runs not yet emitted from the runs table and a ledger of
+   emitted runs, then reads only those runs and the runs right before them from the
+   store (partition pruning);
 3. compares each such run with the vendor's run right before it (anti join on case id,
    NULL cases always new, repeats kept) and writes the rows, then the ledger entry.
 
@@ -64,29 +67,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def emit_complete_runs(spark: SparkSession, base: str, epoch: int, final: bool = False) -> None:
-    store = _read(spark, f"{base}/store", STORE_SCHEMA) if _exists(spark, f"{base}/store") \
-        else spark.createDataFrame([], STORE_SCHEMA)
+    empty_runs = spark.createDataFrame([], LEDGER_SCHEMA)
+    seen_runs = (_read(spark, f"{base}/runs", LEDGER_SCHEMA) if _exists(spark, f"{base}/runs")
+                 else empty_runs).where(F.col("epoch") <= epoch)
     ledger = (_read(spark, f"{base}/ledger", LEDGER_SCHEMA) if _exists(spark, f"{base}/ledger")
-              else spark.createDataFrame([], LEDGER_SCHEMA)).where(F.col("epoch") < epoch)
-    runs = store.select("vendor_id", "process_datetime").distinct()
+              else empty_runs).where(F.col("epoch") < epoch)
+    runs = seen_runs.select("vendor_id", "process_datetime").distinct()
     w = Window.partitionBy("vendor_id").orderBy("process_datetime")
     runs = (runs.withColumn("previous_run", F.coalesce(F.lag("process_datetime").over(w),
                                                         F.col("process_datetime")))
             .withColumn("is_last", F.lead("process_datetime").over(w).isNull()))
     complete = runs if final else runs.where(~F.col("is_last"))
     todo = complete.join(ledger.select("vendor_id", "process_datetime"),
-                         ["vendor_id", "process_datetime"], "left_anti")
-    rows = store.join(todo, ["vendor_id", "process_datetime"], "inner")
-    seen = (store.where(F.col("case_id").isNotNull())
-            .select("vendor_id", F.col("process_datetime").alias("previous_run"), "case_id").distinct())
-    new = (rows.join(seen, ["vendor_id", "previous_run", "case_id"], "left_anti")
-           .select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime",
-                   F.lit(epoch).cast("long").alias("epoch")))
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(f"{base}/out"))
-    marks = todo.select("vendor_id", "process_datetime", F.lit(epoch).cast("long").alias("epoch"))
-    (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(f"{base}/ledger"))
+                         ["vendor_id", "process_datetime"], "left_anti").cache()
+    if not todo.isEmpty():
+        store = _read(spark, f"{base}/store", STORE_SCHEMA)
+        # Only the runs to emit and the runs right before them are read: the store is
+        # partitioned by vendor and run time, so these joins prune its partitions.
+        rows = store.join(todo.select("vendor_id", "process_datetime", "previous_run"),
+                          ["vendor_id", "process_datetime"], "inner")
+        wanted_prev = todo.select("vendor_id", F.col("previous_run").alias("process_datetime")).distinct()
+        seen = (store.join(wanted_prev, ["vendor_id", "process_datetime"], "left_semi")
+                .where(F.col("case_id").isNotNull())
+                .select("vendor_id", F.col("process_datetime").alias("previous_run"), "case_id")
+                .distinct())
+        new = (rows.join(seen, ["vendor_id", "previous_run", "case_id"], "left_anti")
+               .select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime",
+                       F.lit(epoch).cast("long").alias("epoch")))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{base}/out"))
+        marks = todo.select("vendor_id", "process_datetime", F.lit(epoch).cast("long").alias("epoch"))
+        (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{base}/ledger"))
+    todo.unpersist()
 
 
 def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool = True) -> StreamingQuery:
@@ -99,6 +112,9 @@ def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool
         (rows.repartition("vendor_id", "process_datetime").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("vendor_id", "process_datetime", "epoch").parquet(f"{base}/store"))
+        (rows.select("vendor_id", "process_datetime", "epoch").distinct()
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{base}/runs"))
         emit_complete_runs(spark, base, epoch)
 
     writer = (history_rows.writeStream.foreachBatch(each_batch)
