@@ -1,4 +1,4 @@
-"""CSV folder combine against a brute-force Python reference and an exact round trip."""
+"""CSV folder combine against a brute-force Python combine and an exact round trip."""
 
 from __future__ import annotations
 
@@ -15,14 +15,14 @@ from vigilqc.operators import csv_combine as cc
 from vigilqc.plans import csv_jobs
 
 
-def ref_records(body):
+def py_records(body):
     if not body:
         return []
     body = body[1:] if body.startswith("\ufeff") else body
     return [r for r in csv.reader(io.StringIO(body, newline="")) if r]
 
 
-def ref_combine(files):
+def py_combine(files):
     """Plain-Python combine: returns rows keyed like the job's output, plus headers."""
     rows, headers, inventory = [], {}, {}
     by_folder = {}
@@ -41,7 +41,7 @@ def ref_combine(files):
             if not name.endswith(".csv"):
                 inventory[f["file_id"]] = ("not_csv", 0)
                 continue
-            recs = ref_records(f["body"])
+            recs = py_records(f["body"])
             if not recs:
                 inventory[f["file_id"]] = ("empty", 0)
                 continue
@@ -65,18 +65,18 @@ def as_tuple(r):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_combine_matches_reference(spark, which):
+def test_combine_matches_brute_force(spark, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = Counter(as_tuple(r) for r in csv_jobs.csv_folder_combine(spark, tables_dir).collect())
-    want, _, _ = ref_combine(table_files(which))
+    want, _, _ = py_combine(table_files(which))
     assert got == Counter(want)
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_inventory_matches_reference(spark, which):
+def test_inventory_matches_brute_force(spark, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     files = table_files(which)
-    _, headers, inventory = ref_combine(files)
+    _, headers, inventory = py_combine(files)
     got = {r.file_id: (r.status, r.is_header_source, r.data_records)
            for r in csv_jobs.csv_folder_inventory(spark, tables_dir).collect()}
     want = {}
@@ -91,13 +91,13 @@ def test_inventory_matches_reference(spark, which):
 def test_ragged_and_mismatched_headers(spark, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     files = table_files(which)
-    rows, headers, _ = ref_combine(files)
+    rows, headers, _ = py_combine(files)
     width = {folder: len(h) for folder, (_, h) in headers.items()}
     want_ragged = set()
     for f in files:
         if f["file_name"].endswith(".csv") and not f["file_name"].startswith(".") \
                 and f["file_name"] != "combined.csv":
-            for i, rec in enumerate(ref_records(f["body"])[1:], start=1):
+            for i, rec in enumerate(py_records(f["body"])[1:], start=1):
                 if len(rec) != width[f["folder"]]:
                     want_ragged.add((f["folder"], f["file_name"], i, len(rec), width[f["folder"]]))
     got_ragged = {tuple(r) for r in csv_jobs.csv_ragged_rows(spark, tables_dir).collect()}
@@ -107,7 +107,7 @@ def test_ragged_and_mismatched_headers(spark, which):
         name = f["file_name"]
         if not name.endswith(".csv") or name.startswith(".") or name == "combined.csv":
             continue
-        recs = ref_records(f["body"])
+        recs = py_records(f["body"])
         source, header = headers.get(f["folder"], (None, None))
         if recs and name != source and recs[0] != header:
             want_mismatch.add((f["folder"], name, tuple(recs[0]), tuple(header)))

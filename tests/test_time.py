@@ -1,6 +1,6 @@
-"""Time parsing, zone placement and calendar differences against plain-Python references.
+"""Time parsing, zone placement and calendar differences against plain-Python models.
 
-The references use ``datetime``, ``re`` and ``zoneinfo`` directly (fold=0 placement,
+The models use ``datetime``, ``re`` and ``zoneinfo`` directly (fold=0 placement,
 which takes the earlier instant for a repeated time and the standard offset for a
 skipped one) and the month-anchor procedure the calendar difference is defined by.
 """
@@ -74,7 +74,7 @@ def table_texts(which):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, which):
+def test_parse_matches_python_model(spark, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = {r.entry_id: r.parsed for r in time_jobs.parse_timestamp_12h(spark, tables_dir).collect()}
     want = {r["entry_id"]: py_parse(r["ts_text"]) for r in table_texts(which)}
@@ -155,7 +155,7 @@ def test_calendar_diff_random_pairs(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_relative_text_matches_reference(spark, which):
+def test_relative_text_matches_python_model(spark, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = {r.entry_id: (r.text, r.direction)
            for r in time_jobs.pacific_relative_time(spark, tables_dir).collect()}

@@ -1,4 +1,4 @@
-"""XML outline against an independent event-driven reference built on expat handlers."""
+"""XML outline against an independent outline built from expat events."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from vigilqc.operators import xml_outline as xo
 from vigilqc.plans import xml_jobs
 
 
-def ref_outline(doc):
+def expat_outline(doc):
     """Outline lines from expat start/end/character events, or None when not well formed."""
     if doc is None or not doc.strip():
         return None
@@ -80,7 +80,7 @@ def test_namespaces_cdata_comments_entities():
                      (2, "text", "x < y & z"), (2, "text", "  second line  "), (2, "text", ""),
                      (2, "text", "  third"), (1, "close", "</{urn:d}item>"),
                      (0, "close", "</{urn:p}root>")]
-    assert lines == ref_outline(doc)
+    assert lines == expat_outline(doc)
 
 
 def test_deep_nesting():
@@ -92,7 +92,7 @@ def test_deep_nesting():
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_corpus_matches_reference(spark, which):
+def test_corpus_matches_expat_events(spark, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     docs = pq.read_table(os.path.join(tables_dir, "xml_feed_docs.parquet")).to_pylist()
     got = {}
@@ -101,7 +101,7 @@ def test_corpus_matches_reference(spark, which):
     bad = {r.doc_id: r.reason for r in xml_jobs.xml_parse_errors(spark, tables_dir).collect()}
     for d in docs:
         rows = sorted(got[d["doc_id"]], key=lambda r: r.line_no)
-        want = ref_outline(d["xml"])
+        want = expat_outline(d["xml"])
         if want is None:
             assert len(rows) == 1 and rows[0].line_no == 1 and rows[0].error is not None
             assert rows[0].depth is None and rows[0].kind is None and rows[0].content is None
@@ -117,7 +117,7 @@ def test_tag_profile_counts(spark, sf01):
     docs = pq.read_table(os.path.join(sf01, "xml_feed_docs.parquet")).to_pylist()
     n_el, n_docs, depth = Counter(), Counter(), {}
     for d in docs:
-        lines = ref_outline(d["xml"]) or []
+        lines = expat_outline(d["xml"]) or []
         seen = set()
         for dep, kind, content in lines:
             if kind == "open":

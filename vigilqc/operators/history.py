@@ -200,7 +200,7 @@ def weekly_exception_totals(weekly: DataFrame) -> DataFrame:
                  F.count_distinct("qc_rule_no").alias("n_rules")))
 
 
-# Reference SQL (DuckDB) for the history jobs with their default parameters.
+# Expected results as DuckDB SQL for the history jobs with their default parameters.
 
 RULE_COUNT_HISTORY_LOAD_SQL = """
 SELECT '2025122901' AS batch_id, 'VESTRAL' AS vendor_name, qc_rule_no, qc_rule, count(*) AS count

@@ -186,7 +186,7 @@ def rule_week_history_rows(qc: DataFrame) -> DataFrame:
         "record_count", week_label(batch_date("batch_id")).alias("week_label"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Expected results as DuckDB SQL (tables registered as views under their names): what
 # the QC jobs return with their default parameters; tests compare the jobs with it.
 
 FAILED_RECORDS_SQL = """

@@ -175,7 +175,7 @@ SELECT 'newly_flagged', '{sheets[2]}', '{path}',
 _KORIMED_COLUMNS = ("patient_id, case_id, qc_rule_no, qc_rule, drug_code, ship_date, case_status, "
                     "upper(trim(drug_code, ' ')), prescriber.ref")
 
-# Reference SQL (DuckDB) for the report jobs with their default parameters: the KORIMED
+# Expected results as DuckDB SQL for the report jobs with their default parameters: the KORIMED
 # report in prod under its configured path, and in qa under the default naming.
 QC_REPORT_RUN_SQL = _report_sql(
     "KORIMED", ("Korimed Exceptions", "Rule Counts", "New Cases vs Prior Run"),

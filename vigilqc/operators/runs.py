@@ -150,7 +150,7 @@ def case_first_flagged(history: DataFrame) -> DataFrame:
                  F.count_distinct("qc_rule_no").alias("n_rules")))
 
 
-# Reference SQL (DuckDB) stating what the run-comparison jobs return with their default
+# Expected results as DuckDB SQL: what the run-comparison jobs return with their default
 # parameters. It follows the report's original correlated NOT EXISTS form.
 
 _BOUNDS_CTE = """
