@@ -151,7 +151,7 @@ def case_first_flagged(history: DataFrame) -> DataFrame:
 
 
 # Expected results as DuckDB SQL: what the run-comparison jobs return with their default
-# parameters. It follows the report's original correlated NOT EXISTS form.
+# parameters. It states the match as a correlated NOT EXISTS, apart from the jobs' anti joins.
 
 _BOUNDS_CTE = """
 WITH runs AS (SELECT DISTINCT vendor_id, process_datetime FROM flagged_case_hist
