@@ -44,6 +44,8 @@ def outline(doc: str | bytes | None) -> tuple[list[tuple[int, str, str]], str |
         root = ET.fromstring(doc)
     except ET.ParseError as exc:
         return [], MALFORMED, f"not well-formed XML: {ErrorString(exc.code)}"
+    except (ValueError, LookupError, RecursionError) as exc:
+        return [], MALFORMED, f"not readable as XML: {type(exc).__name__}"
     lines: list[tuple[int, str, str]] = []
     stack: list[tuple[ET.Element, int, bool]] = [(root, 0, False)]
     while stack:
