@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from vigilqc.functions.labels import (long_date_label_of, parse_long_date_label,
                                       week_label_of)
 from vigilqc.functions.timefmt import ntz_literal
-from vigilqc.operators.qc import rule_counts
+from vigilqc.operators.qc import failed_records, rule_counts
 
 RULE_COUNT_HISTORY_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
@@ -146,7 +146,6 @@ def replace_rule_count_batch(spark: SparkSession, history_path: str, new_rows: D
 
 def flagged_snapshot(vendor_table: DataFrame, batch_id: str, run_time: _dt.datetime) -> DataFrame:
     """A run snapshot: the batch's failed cases, identical rows once."""
-    from vigilqc.operators.qc import failed_records
     rows = failed_records(vendor_table.where(F.col("batch_id") == F.lit(batch_id)))
     return (rows.select("vendor_id", "patient_id", "case_id", "qc_rule_no").distinct()
             .withColumn("process_datetime", ntz_literal(run_time)))

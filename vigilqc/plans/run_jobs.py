@@ -44,21 +44,14 @@ def newly_flagged_backfill(spark: SparkSession, tables_dir: str,
     """Newly flagged cases of every past run, stored by vendor and run time.
 
     The result is written partitioned by ``vendor_id`` and ``process_datetime`` (to
-    ``target`` or a fresh folder under the storage root) and returned as read back.
+    ``target`` or a fresh folder under the storage root), so a past report's section is
+    one partition; the returned DataFrame is the same result.
     """
-    from vigilqc.operators.history import read_partitioned, write_partitioned
-    from pyspark.sql import types as T
+    from vigilqc.operators.history import write_partitioned
     out = target or run_dir(spark, "newly_flagged_backfill")
     result = runs.newly_flagged_backfill(tables.flagged_case_hist(spark, tables_dir))
     write_partitioned(result, out, ["vendor_id", "process_datetime"], mode="overwrite")
-    schema = T.StructType([
-        T.StructField("vendor_id", T.StringType()),
-        T.StructField("process_datetime", T.TimestampNTZType()),
-        T.StructField("patient_id", T.LongType()),
-        T.StructField("case_id", T.LongType()),
-        T.StructField("qc_rule_no", T.IntegerType()),
-    ])
-    return read_partitioned(spark, out, schema)
+    return result
 
 
 def resolved_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
