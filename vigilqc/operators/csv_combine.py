@@ -13,8 +13,10 @@ separately:
 
 Parsing a body is per-file Python (the ``csv`` module) inside Arrow-batched tasks;
 everything else (selection, header choice, positional columns, the combined write) is
-Spark. A file is never split, and output batches are bounded, so a 6k-row file or a
-folder holding a third of all files only changes the amount of work per task.
+Spark. A file is never split; input batches are bounded by Spark's Arrow batch size in
+bytes (``spark.sql.execution.arrow.maxBytesPerBatch``) and output batches by a row
+count, so a 6k-row file or a folder holding a third of all files only changes the
+amount of work per task, not the memory a batch needs.
 """
 
 from __future__ import annotations
