@@ -78,6 +78,13 @@ def write_section(df: DataFrame, uri: str) -> int:
     return int(obs.get["rows"])
 
 
+def _in_parallel(fn, items) -> list:
+    """Submit the independent section writes as concurrent Spark jobs; keep item order."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))
+
+
 def read_section(spark: SparkSession, uri: str) -> DataFrame:
     """Read a written section back, every column as text."""
     return spark.read.options(**CSV_OPTIONS).csv(uri)
@@ -87,10 +94,9 @@ def write_report(spark: SparkSession, sections: dict[str, DataFrame], cfg: Repor
                  storage_root: str, report_path: str) -> list[tuple[str, str, int]]:
     """Write the sections, then the manifest that marks the report complete."""
     sheet_names = cfg.sheet_names()
-    written = []
-    for name in SECTIONS:
-        uri = _uri(storage_root, f"{report_path}/{name}")
-        written.append((name, sheet_names[name], write_section(sections[name], uri)))
+    counts = _in_parallel(lambda name: write_section(
+        sections[name], _uri(storage_root, f"{report_path}/{name}")), SECTIONS)
+    written = [(name, sheet_names[name], n) for name, n in zip(SECTIONS, counts)]
     manifest = spark.createDataFrame(
         [(n, s, report_path, c) for n, s, c in written], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(
@@ -122,13 +128,12 @@ def publish_report(spark: SparkSession, storage_root: str, report_path: str,
     if manifest is None:
         return None
     counts = {r.section: r.row_count for r in manifest.collect()}
-    out = []
-    for name in SECTIONS:
-        if copy:
-            counts[name] = write_section(
-                read_section(spark, _uri(storage_root, f"{report_path}/{name}")),
-                _uri(storage_root, f"{outbound_path}/{name}"))
-        out.append((name, counts[name]))
+    if copy:
+        copied = _in_parallel(lambda name: write_section(
+            read_section(spark, _uri(storage_root, f"{report_path}/{name}")),
+            _uri(storage_root, f"{outbound_path}/{name}")), SECTIONS)
+        counts.update(zip(SECTIONS, copied))
+    out = [(name, counts[name]) for name in SECTIONS]
     if copy:
         manifest.coalesce(1).write.mode("overwrite").json(
             _uri(storage_root, f"{outbound_path}/{MANIFEST_DIR}"))
