@@ -53,7 +53,10 @@ def rows():
     return [(3 * i, t) for i, t in enumerate(out)]
 
 
-def test_components_equal_all_pairs(spark, rows):
+@pytest.mark.parametrize("sizes", [(64, 256), (1, 7)])
+def test_components_equal_all_pairs(spark, rows, monkeypatch, sizes):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", sizes[0])
+    monkeypatch.setattr(ngram_join, "BLOCK", sizes[1])
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component string").repartition(5)
     assert {tuple(r) for r in ngram_join.near_duplicates(df).collect()} == brute(rows)
 

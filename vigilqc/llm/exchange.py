@@ -45,7 +45,7 @@ def unpacked(data: bytes) -> np.ndarray:
 
 
 def by_bucket(chunk: int, keys: np.ndarray, facts: np.ndarray, buckets: int) -> pa.Table:
-    """Rows for each bucket; ``keys`` are sorted and distinct, ``facts`` has one item a key."""
+    """Rows for each bucket; ``keys`` are sorted, ``facts`` has one item for each."""
     shift = np.uint64(64 - buckets.bit_length() + 1) if buckets > 1 else None
     place = (keys >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(keys), np.int64)
     cuts = np.searchsorted(place, np.arange(buckets + 1))
@@ -59,8 +59,8 @@ def answered(sent: DataFrame, kind: str, answer: Callable[..., tuple[np.ndarray,
     """What each chunk needs to know of its keys.
 
     ``answer(group, chunk, facts)`` gets one entry per key and chunk, ordered by key: the
-    key's number in the bucket, the chunk's number and its fact. It returns which entries
-    to answer and a fact for each entry. Chunks get keys back whole, with their bucket.
+    key's number in the bucket, the chunk's number and its fact. It returns the numbers of
+    the entries to answer, some perhaps more than once, and a fact for each answer.
     """
 
     def gather(table: pa.Table) -> pa.Table:
@@ -73,7 +73,7 @@ def answered(sent: DataFrame, kind: str, answer: Callable[..., tuple[np.ndarray,
         keys, owner, facts = keys[order], owner[order], facts[order]
         group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
         chosen, told = answer(group, owner, facts)
-        keys, owner, told = keys[chosen], owner[chosen], told[chosen]
+        keys, owner = keys[chosen], owner[chosen]
         order = np.argsort(owner, kind="stable")
         keys, told = keys[order], told[order]
         cuts = np.searchsorted(owner[order], np.arange(len(chunks) + 1))
@@ -93,7 +93,7 @@ def known_keys(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
         keys.append(unpacked(data[4:]) | np.uint64(int.from_bytes(data[:4], "little") << 48))
         facts.append(np.frombuffer(f.as_py(), kind))
     keys, facts = np.concatenate(keys), np.concatenate(facts)
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     return keys[order], facts[order]
 
 

@@ -11,12 +11,14 @@ filters, then expanded into their classes, whose similarity is verified exactly.
 
 Components need no more links than a spanning forest, so very large groups of near copies
 aren't paired in full: each posting list is first compared with its smallest group, and
-afterwards only classes that are still in different components are.
+afterwards only classes that are still in different components are. Short lists give
+pairs; the classes of long lists meet in blocks, which give only the links found.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from vigilqc.llm.storage import corpus_table, written
 from vigilqc.operators.components import connected_components
 
 SETS = "doc_id long, n_shingles long, set_key binary, prefix array<long>, shared array<long>"
+#: Shingles with more classes than this are compared in blocks of so many classes.
+LONG_LIST, BLOCK = 64, 256
 
 
 def shingle_sets(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
@@ -66,7 +70,8 @@ def document_sets(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     def frequency(group: np.ndarray, _: np.ndarray, counts: np.ndarray):
         total = np.bincount(group, weights=counts)[group].astype("<u4")
-        return total > 1, total
+        often = np.flatnonzero(total > 1)
+        return often, total[often]
 
     def prefixes(table: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts = exchange.known_keys(known, "<u4")
@@ -108,6 +113,69 @@ def _may_match(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * (rest + F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))) >= percent * (n + m)))
 
 
+def _divided(postings: DataFrame, component: DataFrame) -> DataFrame:
+    """The postings of shingles whose classes are in several components.
+
+    Adds each class's ``component``, the shingle's largest one, ``major``, and the number
+    of classes under the shingle, ``length``.
+    """
+    placed = (postings.join(component, F.col("class") == F.col("node"), "left")
+              .select(*postings.columns, F.coalesce("component", "class").alias("component")))
+    split = (placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+             .agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("length"), F.count("*").alias("parts")).where("parts > 1"))
+    return written(placed.join(split.select("shingle", "length", F.col("most.component").alias("major")), "shingle"), "postings")
+
+
+def _across_components(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes that share a shingle, may match and are in different components."""
+    return (placed.where("component != major").alias("a").join(placed.alias("b"), "shingle")
+            .where((F.col("b.component") == F.col("b.major")) | (F.col("a.component") < F.col("b.component")))
+            .where((F.col("a.component") != F.col("b.component")) & _may_match("a", "b", percent))
+            .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")))
+
+
+def _compared_in_blocks(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The links between classes of long lists that are still in different components.
+
+    Classes outside a list's largest component are compared with that component's and with
+    each other, ``BLOCK`` by ``BLOCK``; two classes under one shingle have its largest
+    component in common, so none is missed.
+    """
+    found = placed.groupBy(F.col("major").alias("hub"), "class").agg(F.max(F.col("component") != F.col("major")).alias("outside"))
+    blocks = found.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    packs = (found.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+             .join(classes.select("class", "n_shingles", "shared"), "class").groupBy("hub", "block")
+             .agg(F.max("outside").alias("any"), F.collect_list(F.struct("class", "n_shingles", "outside", "shared")).alias("sets")))
+    left, right = (packs.select("hub", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "any", "sets"))) for side in "ab")
+    met = left.join(right, "hub").where("block_a <= block_b AND (any_a OR any_b)").select("sets_a", "sets_b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                a, b = (_unpacked(batch[c].slice(row, 1).flatten()) for c in ("sets_a", "sets_b"))
+                owner = np.repeat(np.arange(len(b[0])), np.diff(b[4]))
+                found = []
+                for i in range(len(a[0])):
+                    own = np.sort(a[3][a[4][i]:a[4][i + 1]])
+                    if not len(own):
+                        continue
+                    at = np.minimum(np.searchsorted(own, b[3]), len(own) - 1)
+                    common = np.bincount(owner[own[at] == b[3]], minlength=len(b[0]))
+                    linked = (100 * common >= percent * (a[1][i] + b[1] - common)) & (a[2][i] | b[2]) & (a[0][i] != b[0])
+                    found += [(a[0][i], other) for other in b[0][linked]]
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return met.mapInArrow(compare, "a long, b long")
+
+
+def _unpacked(sets: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """Class, size and outside mark of each set, all sets' shingles, and where each set begins."""
+    ids, sizes, outside = (sets.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+    shared = sets.field(3)
+    offsets = shared.offsets.to_numpy()
+    return ids, sizes, outside.astype(bool), shared.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -135,18 +203,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     stars = members.join(paired.union(within), "group").select(F.col("class").alias("a"), "b")
     links = written(_verified(stars, classes, percent), "links")
 
+    postings = written(postings.select("shingle", "group", "place").union(groups.select("group", "group", F.lit(0)))
+                       .join(members, "group").select("shingle", "class", "n_shingles", "place"), "postings")
+
+    placed = _divided(postings, connected_components(links))
+    rest = _across_components(placed.where(F.col("length") <= LONG_LIST), percent)
+    links = links.union(_verified(rest, classes, percent)).union(
+        _compared_in_blocks(placed.where(F.col("length") > LONG_LIST), classes, percent))
     component = connected_components(links)
-    placed = (postings.select("shingle", "group", "place").union(groups.select("group", "group", F.lit(0)))
-              .join(members, "group").join(component, F.col("class") == F.col("node"), "left")
-              .select("shingle", "class", "n_shingles", "place", F.coalesce("component", "class").alias("component")))
-    counts = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    split = counts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-    placed = written(placed.join(split.select("shingle", F.col("most.component").alias("major")), "shingle"), "postings")
-    rest = (placed.where("component != major").alias("a").join(placed.alias("b"), "shingle")
-            .where((F.col("b.component") == F.col("b.major")) | (F.col("a.component") < F.col("b.component")))
-            .where((F.col("a.component") != F.col("b.component")) & _may_match("a", "b", percent))
-            .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")))
-    component = connected_components(links.union(_verified(rest, classes, percent)))
 
     of_class = linkable.groupBy("set_key").agg(F.min("doc_id").alias("class"))
     of_class = of_class.join(component, F.col("class") == F.col("node"), "left").select("set_key", F.coalesce("component", "class").alias("component"))
