@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from vigilqc.llm.storage import corpus_table
 
 UNIT = re.compile(" *[^ ]+| +")
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 BYTE_SCORE = -25.0
 
 
@@ -55,49 +56,50 @@ class PieceModel:
             self.text[i] = bytes([b])
         self.pieces = {self.text[i].decode(): (-math.log(2.7 - s) - total if by_rank else s, i) for i, s in scores.items()}
         self.longest = max(map(len, self.pieces))
+        self.begun: dict = {p[:n]: None for p in self.pieces for n in range(1, len(p))}
+        self.begun |= {p: (score, (i,)) for p, (score, i) in self.pieces.items()}
         if any(re.search("[^ ] ", p) for p in self.pieces):
             raise ValueError("a piece continues across the start of a run of spaces")
-        self.known: dict[str, tuple[float, tuple[int, ...]]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
-    def steps(self, text: str, at: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
+    def steps(self, text: str, at: int) -> list[tuple[int, float, tuple[int, ...]]]:
         """The pieces that can start at ``at``: end, score and ids."""
+        found = []
+        for end in range(at + 1, len(text) + 1):
+            piece = self.begun.get(text[at:end], 0)
+            if piece == 0:
+                break
+            if piece:
+                found.append((end, *piece))
         if text[at] not in self.pieces:
             raw = text[at].encode()
-            yield at + 1, BYTE_SCORE * len(raw), tuple(self.bytes[b] for b in raw)
-        for end in range(at + 1, min(len(text), at + self.longest) + 1):
-            if found := self.pieces.get(text[at:end]):
-                yield end, found[0], (found[1],)
+            found.append((at + 1, BYTE_SCORE * len(raw), tuple(self.bytes[b] for b in raw)))
+        return found
 
     def unit(self, text: str) -> tuple[float, tuple[int, ...]]:
-        """Best score and ids of a run of characters, remembered."""
-        if found := self.known.get(text):
-            return found
-        best: list = [(0.0, 0, ())] + [(-math.inf, 0, ())] * len(text)
+        """Best score and ids of a run of characters."""
+        best, back = [0.0] + [-math.inf] * len(text), [(0, ())] * (len(text) + 1)
         for at in range(len(text)):
             for end, score, ids in self.steps(text, at):
-                if best[at][0] + score > best[end][0]:
-                    best[end] = (best[at][0] + score, at, ids)
-        ids, at = [], len(text)
+                if best[at] + score > best[end]:
+                    best[end], back[end] = best[at] + score, (at, ids)
+        found, at = [], len(text)
         while at:
-            ids.append(best[at][2])
-            at = best[at][1]
-        found = best[-1][0], tuple(i for part in reversed(ids) for i in part)
-        if len(text) <= 64:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[text] = found
-        return found
+            at, ids = back[at]
+            found.append(ids)
+        return best[-1], tuple(chain.from_iterable(reversed(found)))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text in which a first space has been put before the first word."""
-        ids: list[int] = []
-        known = self.known
-        for unit in UNIT.findall(text):
-            ids += (known.get(unit) or self.unit(unit))[1]
-        return ids
+        units = UNIT.findall(text)
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        for unit in set(units).difference(self.known):
+            self.known[unit] = self.unit(unit)[1]
+        return list(chain.from_iterable(map(self.known.__getitem__, units)))
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join([self.text[i] for i in ids]).decode()[1:]
+        return b"".join(map(self.text.__getitem__, ids)).decode()[1:]
 
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Best scores from each entry state to each exit state of a chunk of ``size`` characters.

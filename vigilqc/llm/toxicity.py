@@ -15,31 +15,39 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilqc.llm.storage import corpus_table
+from vigilqc.llm.storage import corpus_table, written
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5)
+REMEMBERED = 500_000
 JAVA_NON_WORD = r"[^\p{L}\p{N}\p{M}_]+"
 
 
-@dataclass(frozen=True)
 class SeverityModel:
     """Feature weights shared by all thresholds; ``thresholds`` rise with the grade."""
 
-    weights: dict[str, float]
-    thresholds: tuple[float, ...]
+    def __init__(self, weights: dict[str, float], thresholds: tuple[float, ...]) -> None:
+        self.weights, self.thresholds = weights, thresholds
+        self.plain: set[str] = set()
+        self.telling: dict[str, set[str]] = {}
 
     def expected(self, text: str | None) -> float:
         words = set(WORD.findall((text or "").lower()))
-        found = words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEMS)) & self.weights.keys()
-        score = sum(self.weights[w] for w in found)
+        if len(self.plain) > REMEMBERED:
+            self.plain.clear()
+        for word in words - self.plain - self.telling.keys():
+            if found := {word, *(word[:n] + "*" for n in STEMS if len(word) > n)} & self.weights.keys():
+                self.telling[word] = found
+            else:
+                self.plain.add(word)
+        features = set().union(*(self.telling[w] for w in words & self.telling.keys()))
+        score = sum(self.weights[f] for f in sorted(features))
         return float(np.sum(_sigmoid(score - np.array(self.thresholds))))
 
 
@@ -57,7 +65,7 @@ def _likelihoods(x: np.ndarray, weights: np.ndarray, thresholds: np.ndarray):
 
 
 def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, n_grades: int,
-                        ridge: float = 0.5, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
+                        ridge: float = 0.1, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the ridge-penalised likelihood.
 
     Fisher scoring with step halving; a step that would disorder the thresholds is halved.
@@ -120,8 +128,8 @@ def fit_severity(documents: DataFrame, grades: DataFrame, max_documents: int = 1
     chosen = (grades.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), JAVA_NON_WORD))
-    sample = (documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "grade", words.alias("words"))
-              .select("doc_id", "grade", F.array_distinct(F.concat("words", *map(_stems, STEMS))).alias("words")))
+    sample = written(documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "grade", words.alias("words"))
+              .select("doc_id", "grade", F.array_distinct(F.concat("words", *map(_stems, STEMS))).alias("words")), "graded-words")
     totals = sample.agg(F.count("*"), F.sum("grade"), F.sum(F.col("grade") * F.col("grade")), F.max("grade")).first()
     n, summed, squares, top = (int(v or 0) for v in totals)
     variance = squares / n - (summed / n) ** 2 if n else 0
