@@ -78,15 +78,25 @@ class PieceModel:
 
     def unit(self, text: str) -> tuple[float, tuple[int, ...]]:
         """Best score and ids of a run of characters."""
-        best, back = [0.0] + [-math.inf] * len(text), [(0, ())] * (len(text) + 1)
-        for at in range(len(text)):
-            for end, score, ids in self.steps(text, at):
-                if best[at] + score > best[end]:
-                    best[end], back[end] = best[at] + score, (at, ids)
-        found, at = [], len(text)
+        size, begun = len(text), self.begun
+        best, back, ids = [0.0] + [-math.inf] * size, [0] * (size + 1), [()] * (size + 1)
+        for at in range(size):
+            reached = best[at]
+            if not begun.get(text[at]):
+                end, score, raw = self.steps(text, at)[-1]
+                if reached + score > best[end]:
+                    best[end], back[end], ids[end] = reached + score, at, raw
+            for end in range(at + 1, size + 1):
+                piece = begun.get(text[at:end], 0)
+                if piece:
+                    if reached + piece[0] > best[end]:
+                        best[end], back[end], ids[end] = reached + piece[0], at, piece[1]
+                elif piece == 0:
+                    break
+        found, at = [], size
         while at:
-            at, ids = back[at]
-            found.append(ids)
+            found.append(ids[at])
+            at = back[at]
         return best[-1], tuple(chain.from_iterable(reversed(found)))
 
     def encode(self, text: str) -> list[int]:
