@@ -6,8 +6,8 @@ prefix in the join. Each match fixes where in the document the window would have
 windows that would not fit inside the document go, and the others are compared with the
 document's words at that place.
 
-The benchmark's words are joined by whichever plan Spark picks for their size; a benchmark
-too large to broadcast is shuffled.
+The benchmark's words are measured before the join: up to ``BROADCAST_BYTES`` they are
+broadcast, so the corpus's words aren't shuffled; a larger benchmark is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilqc.llm.storage import corpus_table
+from vigilqc.llm.storage import corpus_table, written
 
 #: Everything in ASCII that is neither a digit nor a letter separates words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+BROADCAST_BYTES = 16 << 20
 RESULTS = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
 
 
@@ -45,16 +46,25 @@ def _lower(word: str) -> Column:
     return F.lower(word)
 
 
+def _measured(keys: DataFrame) -> DataFrame:
+    """``keys`` written to the shared folder, marked for broadcast if they are small."""
+    keys = written(keys, "benchmark-words")
+    size = keys.agg(F.sum(F.octet_length("key") + 32)).first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+
+
 def window_prefixes(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window with its rarest word in the corpus (``key``) and that word's place in it."""
-    placed = windows.select("window", "items", F.posexplode("window").alias("place", "word")).withColumn("key", _lower("word"))
-    vocabulary = placed.select("key").distinct()
+    """Each window's id, its rarest word in the corpus (``key``) and that word's place in it.
+
+    Windows with a word that the corpus lacks can't occur and are left out.
+    """
+    placed = windows.select("id", "window", F.posexplode("window").alias("place", "word")).withColumn("key", _lower("word"))
+    vocabulary = _measured(placed.select("key").distinct())
     found = (documents.select(F.explode(words_of(F.col("text"))).alias("word")).select(_lower("word").alias("key"))
              .join(vocabulary, "key").groupBy("key").agg(F.count("*").alias("n")))
-    return (placed.join(found, "key").groupBy("window")
-            .agg(F.min(F.struct("n", "key", "place")).alias("rarest"), F.first("items").alias("items"),
-                 F.count("*").alias("known"))
-            .where(F.col("known") == F.size("window")).select("window", "items", "rarest.key", "rarest.place"))
+    return _measured(placed.join(found, "key").groupBy("id", "window")
+                     .agg(F.min(F.struct("n", "key", "place")).alias("rarest"), F.count("*").alias("known"))
+                     .where(F.col("known") == F.size("window")).select("id", "rarest.key", "rarest.place"))
 
 
 def with_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13,
@@ -65,13 +75,14 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
     contaminated when at least ``least_percent`` of its words are hit. Null texts have no
     words. Rows with the same doc_id are judged on their own texts.
     """
-    prefixes = window_prefixes(documents, item_windows(benchmark, size))
+    windows = written(item_windows(benchmark, size).withColumn("id", F.xxhash64("window")), "benchmark-windows")
+    prefixes = window_prefixes(documents, windows)
     places = documents.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word")).select(
         "doc_id", "at", _lower("word").alias("key"))
     start = F.col("at") - F.col("place")
-    candidates = (places.join(prefixes, "key").where(start >= 0)
-                  .groupBy(F.col("doc_id").alias("of_doc"))
-                  .agg(F.collect_set(F.struct(start.alias("start"), "window", "items")).alias("candidates")))
+    candidates = (places.join(prefixes, "key").where(start >= 0).select("doc_id", "id", start.alias("start"))
+                  .join(windows, "id").groupBy(F.col("doc_id").alias("of_doc"))
+                  .agg(F.collect_set(F.struct("start", "window", "items")).alias("candidates")))
     joined = (documents.select(F.struct("*").alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
               .join(candidates, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left"))
 
