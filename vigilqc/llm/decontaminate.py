@@ -83,8 +83,9 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
     candidates = (places.join(prefixes, "key").where(start >= 0).select("doc_id", "id", start.alias("start"))
                   .join(windows, "id").groupBy(F.col("doc_id").alias("of_doc"))
                   .agg(F.collect_set(F.struct("start", "window", "items")).alias("candidates")))
-    joined = (documents.select(F.struct("*").alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
-              .join(candidates, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left"))
+    joined = (documents.select(F.struct("*").alias("row"), "doc_id")
+              .join(candidates, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
+              .select("row", "candidates", words_of(F.col("row.text")).alias("words")))
 
     def occurs(c: Column) -> Column:
         there = F.slice("words", c["start"] + 1, F.size(c["window"]))
