@@ -65,3 +65,28 @@ def test_publish_requires_manifest_and_skips_self_copy(spark, sf01, scratch_dir)
              report_jobs.qc_report_outbound_publish(spark, sf01, "dev").collect()}
     assert again == {(r.vendor_id, r.section): r.row_count for r in rows}
     assert rep.publish_report(spark, "file:" + scratch_dir, "no/such/report", "out/x", True) is None
+
+
+def test_failed_rerun_leaves_an_incomplete_report(spark, sf001, scratch_dir, monkeypatch):
+    from vigilqc.operators import report
+    cfg = type("Config", (), {"sheet_names": lambda self: dict.fromkeys(report.SECTIONS, "s")})()
+    sections = dict.fromkeys(report.SECTIONS, spark.createDataFrame([(i % 3, "x") for i in range(60)], "qc_rule_no int, note string"))
+    report.write_report(spark, sections, cfg, scratch_dir, "r")
+    assert report.read_manifest(spark, scratch_dir, "r") is not None
+
+    def broken(*_):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(report, "write_section", broken)
+    try:
+        report.write_report(spark, sections, cfg, scratch_dir, "r")
+    except OSError:
+        pass
+    assert report.read_manifest(spark, scratch_dir, "r") is None
+
+
+def test_sections_with_computed_columns_sort(spark):
+    from vigilqc.operators import qc
+    df = spark.createDataFrame([(2, 1.5), (1, 2.0)], "qc_rule_no int, dispense_qty double")
+    rows = qc.order_by_rule(df.selectExpr("qc_rule_no", "dispense_qty * 1.5")).collect()
+    assert [r[0] for r in rows] == [1, 2]

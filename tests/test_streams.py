@@ -112,3 +112,11 @@ def test_newly_flagged_stream_equals_backfill(spark, scratch_dir):
     flagged_stream.finish(spark, base)
     got = flagged_stream.emitted(spark, base)
     assert spark_rows(got) == spark_rows(runs.newly_flagged_backfill(table(spark, "flagged_case_hist")))
+
+
+def test_jobs_read_tables_of_one_and_of_several_files(spark, sf001, scratch_dir):
+    from vigilqc.plans import qc_jobs, stream_jobs
+    spark.read.parquet(sf001 + "/vendor_qc_rows.parquet").repartition(3).write.parquet(scratch_dir + "/vendor_qc_rows.parquet")
+    expected = {tuple(r) for r in stream_jobs.stream_rule_counts(spark, sf001).collect()}
+    assert {tuple(r) for r in stream_jobs.stream_rule_counts(spark, scratch_dir).collect()} == expected
+    assert len(expected) == qc_jobs.rule_counts_all_vendors(spark, sf001).count()

@@ -53,7 +53,7 @@ def order_by_rule(df: DataFrame) -> DataFrame:
     range partitioning behind the sort then splits one rule's rows over many tasks
     instead of sending each number to a single task.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    spread = F.xxhash64(*["`" + c.replace("`", "``") + "`" for c in df.columns])
     return df.orderBy(F.col("qc_rule_no").asc_nulls_first(), spread)
 
 

@@ -92,7 +92,12 @@ def read_section(spark: SparkSession, uri: str) -> DataFrame:
 
 def write_report(spark: SparkSession, sections: dict[str, DataFrame], cfg: ReportConfig,
                  storage_root: str, report_path: str) -> list[tuple[str, str, int]]:
-    """Write the sections, then the manifest that marks the report complete."""
+    """Write the sections, then the manifest that marks the report complete.
+
+    An earlier run's manifest is emptied first, so a rerun that fails halfway leaves an
+    incomplete report.
+    """
+    _empty_manifest(spark, storage_root, report_path)
     sheet_names = cfg.sheet_names()
     counts = _in_parallel(lambda name: write_section(
         sections[name], _uri(storage_root, f"{report_path}/{name}")), SECTIONS)
@@ -104,6 +109,18 @@ def write_report(spark: SparkSession, sections: dict[str, DataFrame], cfg: Repor
     return written
 
 
+def _empty_manifest(spark: SparkSession, storage_root: str, report_path: str) -> None:
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").json(
+        _uri(storage_root, f"{report_path}/{MANIFEST_DIR}"))
+
+
+def _by_rule(section: DataFrame) -> DataFrame:
+    """A section read back from several files, in the order of its rule numbers again."""
+    if "qc_rule_no" not in section.columns:
+        return section
+    return section.orderBy(F.col("qc_rule_no").cast("int").asc_nulls_first())
+
+
 def read_manifest(spark: SparkSession, storage_root: str, report_path: str) -> DataFrame | None:
     """The manifest of a complete report, or None when the report is incomplete."""
     try:
@@ -129,8 +146,9 @@ def publish_report(spark: SparkSession, storage_root: str, report_path: str,
         return None
     counts = {r.section: r.row_count for r in manifest.collect()}
     if copy:
+        _empty_manifest(spark, storage_root, outbound_path)
         copied = _in_parallel(lambda name: write_section(
-            read_section(spark, _uri(storage_root, f"{report_path}/{name}")),
+            _by_rule(read_section(spark, _uri(storage_root, f"{report_path}/{name}"))),
             _uri(storage_root, f"{outbound_path}/{name}")), SECTIONS)
         counts.update(zip(SECTIONS, copied))
     out = [(name, counts[name]) for name in SECTIONS]

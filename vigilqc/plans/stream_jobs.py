@@ -14,7 +14,11 @@ from vigilqc.streaming import file_streams, qc_streams
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table as a stream: its own folder of part files, or its single file."""
     schema = tables.read_table(spark, tables_dir, name).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return qc_streams.parquet_stream(spark, tables.table_path(tables_dir, name), schema, "*.parquet")
     return qc_streams.parquet_stream(spark, tables_dir, schema, f"{name}.parquet")
 
 
