@@ -22,6 +22,7 @@ from vigilqc.llm.storage import corpus_table
 from vigilqc.llm.suffixes import Suffixes
 
 FIRST = np.dtype([("segment", "<u8"), ("doc", "<i8"), ("at", "u1"), ("count", "u1")])
+SORTED = 16384
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -92,7 +93,14 @@ def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25) -> D
         return exchange.by_bucket(table["chunk"][0].as_py() if len(table) else 0, keys, facts, buckets)
 
     def first_documents(group: np.ndarray, _: np.ndarray, facts: np.ndarray):
-        return _first_documents(group, facts, length)
+        entries, told, at = [np.empty(0, np.int64)], [np.empty(0, FIRST)], 0
+        while at < len(group):  # whole groups, about SORTED segments at a time
+            stop = int(np.searchsorted(group, group[min(at + SORTED, len(group)) - 1], side="right"))
+            entry, first = _first_documents(group[at:stop] - group[at], facts[at:stop], length)
+            entries.append(entry + at)
+            told.append(first)
+            at = stop
+        return np.concatenate(entries), np.concatenate(told)
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         _, told = exchange.known_keys(known, FIRST)
