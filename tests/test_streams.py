@@ -45,7 +45,8 @@ def table(spark, name):
 
 def test_ingest_dedup_lands_each_record_once(spark, scratch_dir):
     got = run_twice(spark, scratch_dir, "vendor_qc_rows", "loaded_at", qc_streams.start_ingest_dedup)
-    assert spark_rows(got) == spark_rows(table(spark, "vendor_qc_rows").dropDuplicates(["record_id"]))
+    rows = table(spark, "vendor_qc_rows")
+    assert spark_rows(got.select(*rows.columns)) == spark_rows(rows.dropDuplicates(["record_id"]))
 
 
 def test_rule_counts_count_each_record_once(spark, scratch_dir):
@@ -89,7 +90,7 @@ def test_weekly_counts_window_starts_monday(spark, lateness):
             (2, "V", 5, dt.datetime(2024, 1, 8, 0, 0), dt.datetime(2024, 1, 8, 0, 0, tzinfo=dt.timezone.utc))]
     df = spark.createDataFrame(rows, "record_id long, vendor_id string, qc_rule_no int, "
                                      "event_ts timestamp_ntz, loaded_at timestamp")
-    out = qc_streams.weekly_event_counts_stream(df, lateness_days=1)
+    out = qc_streams.weekly_failures(df, lateness_days=1)
     starts = sorted(r.window_start for r in out.collect())
     assert starts == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8)]
 
@@ -120,3 +121,33 @@ def test_jobs_read_tables_of_one_and_of_several_files(spark, sf001, scratch_dir)
     expected = {tuple(r) for r in stream_jobs.stream_rule_counts(spark, sf001).collect()}
     assert {tuple(r) for r in stream_jobs.stream_rule_counts(spark, scratch_dir).collect()} == expected
     assert len(expected) == qc_jobs.rule_counts_all_vendors(spark, sf001).count()
+
+
+def test_late_deliveries_are_kept_and_copies_are_not(spark, scratch_dir):
+    import datetime as dt
+    day = dt.datetime(2024, 5, 20, 12, tzinfo=dt.timezone.utc)
+    schema = "record_id long, vendor_id string, qc_rule_no int, qc_rule string, loaded_at timestamp"
+    newest, late = (1, "V", 5, "r", day), (2, "V", 5, "r", day - dt.timedelta(days=10))
+    landing = scratch_dir + "/landing"
+    for rows in ([newest], [late], [late, newest, (3, "V", 0, None, day)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = qc_streams.parquet_stream(spark, landing, spark.read.parquet(landing).schema)
+        qc_streams.start_ingest_dedup(stream, scratch_dir + "/out", scratch_dir + "/ck").awaitTermination()
+        qc_streams.start_rule_counts(stream, scratch_dir + "/n", scratch_dir + "/ck_n").awaitTermination()
+    assert sorted(r.record_id for r in spark.read.parquet(scratch_dir + "/out").collect()) == [1, 2, 3]
+    assert [r.record_count for r in spark.read.parquet(scratch_dir + "/n").collect()] == [2]
+
+
+def test_a_finished_stream_resumes_without_repeating_runs(spark, scratch_dir):
+    import datetime as dt
+    from vigilqc.streaming import flagged_stream
+    schema = "vendor_id string, patient_id long, case_id long, qc_rule_no int, process_datetime timestamp_ntz"
+    landing, base = scratch_dir + "/landing", scratch_dir + "/state"
+    for week in (1, 8, 15):
+        spark.createDataFrame([("V", 1, week, 3, dt.datetime(2024, 1, week))], schema).coalesce(1).write.mode(
+            "append").parquet(landing)
+        stream = qc_streams.parquet_stream(spark, landing, spark.read.parquet(landing).schema)
+        flagged_stream.start_newly_flagged(stream, base).awaitTermination()
+        flagged_stream.finish(spark, base)
+        flagged_stream.finish(spark, base)
+    assert sorted(r.case_id for r in flagged_stream.emitted(spark, base).collect()) == [8, 15]

@@ -217,12 +217,9 @@ def test_results_do_not_depend_on_session_zone(spark):
     assert [b[2] for b in before] == [int(instant(w, LA).timestamp() * 1_000_000) for w in walls]
 
 
-def test_clock_change_windows_agree_with_column_check(spark, sf01):
-    windows = tf.clock_change_windows(tf.PACIFIC)
-    assert (dt.date(2024, 3, 10), dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3), "skipped") in windows
-    assert (dt.date(2024, 11, 3), dt.datetime(2024, 11, 3, 1), dt.datetime(2024, 11, 3, 2), "repeated") in windows
-    parsed = time_jobs.parse_timestamp_12h(spark, sf01).where("parsed IS NOT NULL")
-    by_column = {r.entry_id: r.k for r in tf.with_dst_kind(parsed, "parsed", tf.PACIFIC, "k")
-                 .where("k IS NOT NULL").collect()}
-    by_join = {r.entry_id: r.kind for r in time_jobs.dst_edge_times(spark, sf01).collect()}
-    assert by_join == by_column
+def test_clock_changes_of_far_years(spark, scratch_dir):
+    texts = ["03/14/2123 02:30:00 AM", "11/07/2123 01:30:00 AM", "03/14/2123 03:30:00 AM", "07/01/2123 01:30:00 AM"]
+    spark.createDataFrame(list(enumerate(texts)), "entry_id long, ts_text string").write.parquet(
+        scratch_dir + "/pacific_ts_texts.parquet")
+    assert {r.entry_id: r.kind for r in time_jobs.dst_edge_times(spark, scratch_dir).collect()} == {
+        0: "skipped", 1: "repeated"}

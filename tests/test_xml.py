@@ -132,13 +132,13 @@ def test_tag_profile_counts(spark, sf01):
 
 def test_files_decode_by_declared_encoding(spark, scratch_dir):
     doc = '<?xml version="1.0" encoding="UTF-16"?><a>café<b/></a>'
-    p16, p8, empty = (os.path.join(scratch_dir, n) for n in ("a16.xml", "a8.xml", "empty.xml"))
+    p16, p8, empty = (os.path.join(scratch_dir, n) for n in ("a16.xml", "a[8].xml", "empty.xml"))
     with open(p16, "wb") as fh:
         fh.write(doc.encode("utf-16"))
     with open(p8, "wb") as fh:
         fh.write(doc.replace("UTF-16", "UTF-8").encode("utf-8"))
     open(empty, "wb").close()
-    listing = spark.createDataFrame([(1, p16), (2, p8), (3, empty)], "doc_id long, path string")
+    listing = spark.createDataFrame([(1, "file:" + p16), (2, p8), (3, "file://" + empty)], "doc_id long, path string")
     rows = sorted(xml_jobs.outline_xml_files(spark, listing).collect(), key=lambda r: (r.doc_id, r.line_no))
     assert [r.content for r in rows if r.doc_id == 1] == ["<a>", "café", "<b>", "</b>", "</a>"]
     assert [r.content for r in rows if r.doc_id == 2] == [r.content for r in rows if r.doc_id == 1]

@@ -13,8 +13,6 @@ in autumn takes the earlier instant (01:30 PDT = 08:30 UTC).
 from __future__ import annotations
 
 import datetime as _dt
-import functools
-import zoneinfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,81 +110,24 @@ def convert_wall(wall: Column | str, from_zone: str, to_zone: str) -> Column:
 
 
 def dst_kind(wall: Column | str, zone: str) -> Column:
-    """'skipped', 'repeated' or NULL for a wall clock around a zone's clock changes.
+    """'skipped', 'repeated' or NULL for a wall clock around a zone's clock changes, in any year.
 
-    Skipped: the chosen instant reads back as another wall clock. Repeated: an instant
-    one clock change later (30 minutes, one or two hours) reads back as the same wall
-    clock. One flat expression, so a filter on it stays small when pushed down.
+    Where the day before and the day after are two days apart, the zone's offset holds and
+    nothing more is computed. Skipped: the chosen instant reads back as another wall clock.
+    Repeated: an instant one clock change later (30 minutes, one or two hours) reads back as
+    the same wall clock.
     """
-    w = _col(wall)
-    us = wall_micros(w, zone)
-    back = instant_to_wall(F.timestamp_micros(us), zone)
-    twins = [instant_to_wall(F.timestamp_micros(us + F.lit(minutes * 60_000_000)), zone) == w
-             for minutes in (30, 60, 120)]
-    repeated = twins[0] | twins[1] | twins[2]
-    return (F.when(w.isNull(), F.lit(None).cast("string"))
-            .when(back != w, F.lit("skipped"))
-            .when(repeated, F.lit("repeated")))
-
-
-@functools.lru_cache(maxsize=32)
-def transition_dates(zone: str, first_year: int = 1900, last_year: int = 2100) -> tuple[_dt.date, ...]:
-    """Local dates on which ``zone`` changes its UTC offset (about two a year)."""
-    tz = zoneinfo.ZoneInfo(zone)
-    day = _dt.datetime(first_year, 1, 1, 12)
-    end = _dt.datetime(last_year, 12, 31, 12)
-    dates = []
-    previous = day.replace(tzinfo=tz).utcoffset()
-    while day <= end:
-        nxt = day + _dt.timedelta(days=1)
-        offset = nxt.replace(tzinfo=tz).utcoffset()
-        if offset != previous:
-            dates.append(nxt.date())
-        previous = offset
-        day = nxt
-    return tuple(dates)
-
-
-@functools.lru_cache(maxsize=32)
-def clock_change_windows(zone: str, first_year: int = 1900, last_year: int = 2100) -> tuple:
-    """(local date, window start, window end, kind) of every clock change of ``zone``.
-
-    At a spring change the local wall clocks in [start, end) are skipped; at an autumn
-    change those in [start, end) are repeated. There are about two a year, so the
-    table's size is fixed by the year range, not by any data.
-    """
-    tz = zoneinfo.ZoneInfo(zone)
-    utc = _dt.timezone.utc
-
-    def offset(instant: _dt.datetime) -> _dt.timedelta:
-        return instant.astimezone(tz).utcoffset()
-
-    out = []
-    for day in transition_dates(zone, first_year, last_year):
-        lo = _dt.datetime(day.year, day.month, day.day, tzinfo=utc) - _dt.timedelta(hours=36)
-        hi = lo + _dt.timedelta(hours=72)
-        before = offset(lo)
-        if offset(hi) == before:
-            continue
-        while (hi - lo) > _dt.timedelta(seconds=1):
-            mid = lo + (hi - lo) / 2
-            if offset(mid) == before:
-                lo = mid
-            else:
-                hi = mid
-        after = offset(hi)
-        change = hi.replace(microsecond=0, tzinfo=None)
-        if after > before:
-            start, end, kind = change + before, change + after, "skipped"
-        else:
-            start, end, kind = change + after, change + before, "repeated"
-        out.append((start.date(), start, end, kind))
-    return tuple(out)
-
-
-def near_clock_change(wall: Column | str, zone: str) -> Column:
-    """Cheap test: the wall clock's date is a day on which the zone changes offset."""
-    return F.to_date(_col(wall)).isin(list(transition_dates(zone)))
+    def kind(w: Column) -> Column:
+        us = wall_micros(w, zone)
+        apart = (wall_micros(F.timestamp_add("DAY", F.lit(1), w), zone)
+                 - wall_micros(F.timestamp_add("DAY", F.lit(-1), w), zone))
+        twins = [instant_to_wall(F.timestamp_micros(us + F.lit(minutes * 60_000_000)), zone) == w
+                 for minutes in (30, 60, 120)]
+        return (F.when(apart == F.lit(2 * 86_400_000_000), F.lit(None).cast("string"))
+                .when(instant_to_wall(F.timestamp_micros(us), zone) != w, F.lit("skipped"))
+                .when(twins[0] | twins[1] | twins[2], F.lit("repeated")))
+
+    return _let(_col(wall), kind)
 
 
 def with_dst_kind(df: DataFrame, wall: str, zone: str, name: str = "kind") -> DataFrame:

@@ -118,17 +118,16 @@ def csv_line(cells: Column | str) -> Column:
 def write_combined(records: DataFrame, headers: DataFrame, out_dir: str) -> None:
     """Write one combined CSV per folder: its header once, then every row in file order.
 
-    Each folder goes to one task (one file under ``folder=<name>``); rows are sorted
-    header first, then by file name and record number.
+    Rows are ranged by folder, header first, then file name and record number. A large
+    folder thus gets several part files, which hold its lines in order when read by name.
     """
     head = headers.select("folder", F.lit("").alias("file_name"), F.lit(-1).alias("rec_idx"),
                           csv_line("folder_header").alias("line"))
     body = (records.where(F.col("rec_idx") >= 1)
             .select("folder", "file_name", "rec_idx", csv_line("cells").alias("line")))
     lines = head.unionByName(body)
-    (lines.repartition("folder")
-     .sortWithinPartitions("folder", F.when(F.col("rec_idx") < 0, 0).otherwise(1),
-                           "file_name", "rec_idx")
+    order = ["folder", F.when(F.col("rec_idx") < 0, 0).otherwise(1), "file_name", "rec_idx"]
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order)
      .select("folder", "line")
      .write.mode("overwrite").partitionBy("folder").text(out_dir))
 

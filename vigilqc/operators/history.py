@@ -122,11 +122,10 @@ def write_partitioned(rows: DataFrame, table_path: str, partition_cols: list[str
                       mode: str = "append", max_records_per_file: int = 5_000_000) -> None:
     """Write ``rows`` partitioned by ``partition_cols``.
 
-    Rows are first shuffled by the partition columns, so each partition directory gets
-    its files from one task instead of one file from every task; ``maxRecordsPerFile``
-    splits a hot partition into several files.
+    Rows are gathered by the partition columns, so a partition directory gets few files;
+    Spark splits a partition that is too large for one task.
     """
-    (rows.repartition(*partition_cols).write.mode(mode)
+    (rows.hint("rebalance", *partition_cols).write.mode(mode)
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*partition_cols).parquet(table_path))
 

@@ -57,9 +57,8 @@ def combine_folders_from_disk(spark: SparkSession, folders: list[str],
     fresh folder under the storage root), never into the input folders. With ``root``,
     folders are reported by their path below it (``root + '/a/b'`` as ``/a/b``).
     """
-    from vigilqc.sources.files import list_folder_files, read_whole_files
-    listing = list_folder_files(folders)
-    content = read_whole_files(spark, listing)
+    from vigilqc.sources.files import folder_files, with_content
+    content = with_content(folder_files(spark, folders))
     folder = F.col("folder")
     if root:
         prefix = root.rstrip("/")

@@ -45,13 +45,13 @@ def newly_flagged_backfill(spark: SparkSession, tables_dir: str,
 
     The result is written partitioned by ``vendor_id`` and ``process_datetime`` (to
     ``target`` or a fresh folder under the storage root), so a past report's section is
-    one partition; the returned DataFrame is the same result.
+    one partition; the stored table is returned.
     """
-    from vigilqc.operators.history import write_partitioned
+    from vigilqc.operators.history import read_partitioned, write_partitioned
     out = target or run_dir(spark, "newly_flagged_backfill")
     result = runs.newly_flagged_backfill(tables.flagged_case_hist(spark, tables_dir))
     write_partitioned(result, out, ["vendor_id", "process_datetime"], mode="overwrite")
-    return result
+    return read_partitioned(spark, out, result.schema)
 
 
 def resolved_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _run(spark: SparkSession, job: str, start) -> DataFrame:
 def stream_qc_ingest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _stream(spark, tables_dir, "vendor_qc_rows")
     return _run(spark, "stream_qc_ingest_dedup",
-                lambda out, ck: qc_streams.start_ingest_dedup(rows, out, ck))
+                lambda out, ck: qc_streams.start_ingest_dedup(rows, out, ck)).select(*rows.columns)
 
 
 def stream_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

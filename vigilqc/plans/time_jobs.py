@@ -72,19 +72,7 @@ def pacific_relative_time(spark: SparkSession, tables_dir: str,
 
 
 def dst_edge_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed times that fall in a spring gap or autumn overlap, and the instant chosen.
-
-    The zone's clock-change windows (about two a year, a table whose size is fixed by
-    its year range) are broadcast and joined on the wall clock's local date, then each
-    wall clock is checked against its day's window.
-    """
-    windows = spark.createDataFrame(
-        list(tf.clock_change_windows(tf.PACIFIC)),
-        "day date, window_start timestamp_ntz, window_end timestamp_ntz, kind string")
-    p = (_parsed(spark, tables_dir).where(F.col("pacific_wall").isNotNull())
-         .select("entry_id", "pacific_wall", F.to_date("pacific_wall").alias("day")))
-    hits = (p.join(F.broadcast(windows), "day")
-            .where((F.col("pacific_wall") >= F.col("window_start"))
-                   & (F.col("pacific_wall") < F.col("window_end"))))
-    return hits.select("entry_id", "pacific_wall", "kind",
-                       tf.wall_to_instant("pacific_wall", tf.PACIFIC).alias("utc_ts"))
+    """Typed times that fall in a spring gap or autumn overlap, and the instant chosen."""
+    edges = tf.with_dst_kind(_parsed(spark, tables_dir), "pacific_wall", tf.PACIFIC).where("kind IS NOT NULL")
+    return edges.select("entry_id", "pacific_wall", "kind",
+                        tf.wall_to_instant("pacific_wall", tf.PACIFIC).alias("utc_ts"))

@@ -38,5 +38,5 @@ def outline_xml_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
     Listed files without content are outlined as empty documents.
     """
     from vigilqc.sources.xml_files import read_xml_documents
-    docs = read_xml_documents(spark, listing)
+    docs = read_xml_documents(listing)
     return xo.xml_outline(docs)

@@ -51,6 +51,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything matches ``path`` (a Hadoop path, which may be a pattern)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, setting one only when it is unset."""
     sc = spark.sparkContext

@@ -1,22 +1,18 @@
 """Loading whole XML documents from files.
 
-Each listed file is read whole as bytes (``binaryFile``), so the parser sees the
-byte-order mark and declared encoding; a listed path that does not exist is an error.
-Spark's file scan yields no row for a 0-byte file, so listed files without content come
-back as empty documents rather than disappearing.
+Tasks read each listed file whole as bytes, so the parser sees the byte-order mark and
+declared encoding. A listed path that does not exist is an error; a file without content
+is an empty document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilqc.sources.files import with_content
 
-def read_xml_documents(spark: SparkSession, listing: DataFrame) -> DataFrame:
+
+def read_xml_documents(listing: DataFrame) -> DataFrame:
     """(doc_id, path, xml BINARY) for a listing of (doc_id, path)."""
-    paths = [r.path for r in listing.select("path").distinct().collect()]
-    files = spark.read.format("binaryFile").load(paths)
-    norm = F.regexp_replace("path", "^file:(//)?", "")
-    keyed = files.select(norm.alias("_p"), F.col("content").alias("_content"))
-    return (listing.select("doc_id", "path", norm.alias("_p")).join(keyed, "_p", "left")
-            .select("doc_id", "path", F.coalesce("_content", F.lit(b"")).alias("xml")))
+    return with_content(listing.select("doc_id", "path")).select("doc_id", "path", F.col("content").alias("xml"))

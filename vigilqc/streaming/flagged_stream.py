@@ -14,7 +14,7 @@ the stream is finished (``finish``). Each micro-batch:
 
 The previous runs live in the store, not in per-key memory, so a vendor holding a third
 of the history is still compared by a partitioned join. A replay of a micro-batch
-recomputes the same runs (the ledger is read up to the micro-batch before it) and
+recomputes the same runs (the ledger is read without its own entries) and
 overwrites the same output, so no run is emitted twice.
 """
 
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vigilqc.session import path_exists
+
 FINAL_EPOCH = 1 << 62
 
 STORE_SCHEMA = T.StructType([
@@ -51,27 +53,14 @@ OUTPUT_SCHEMA = T.StructType([
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from pyspark.sql.utils import AnalysisException
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """The table at ``path``, empty before its first write; a table that can't be read is an error."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def emit_complete_runs(spark: SparkSession, base: str, epoch: int, final: bool = False) -> None:
-    empty_runs = spark.createDataFrame([], LEDGER_SCHEMA)
-    seen_runs = (_read(spark, f"{base}/runs", LEDGER_SCHEMA) if _exists(spark, f"{base}/runs")
-                 else empty_runs).where(F.col("epoch") <= epoch)
-    ledger = (_read(spark, f"{base}/ledger", LEDGER_SCHEMA) if _exists(spark, f"{base}/ledger")
-              else empty_runs).where(F.col("epoch") < epoch)
+    seen_runs = _read(spark, f"{base}/runs", LEDGER_SCHEMA).where(F.col("epoch") <= epoch)
+    # A replayed micro-batch emits its own runs again, over what it wrote before.
+    ledger = _read(spark, f"{base}/ledger", LEDGER_SCHEMA).where(F.col("epoch") != epoch)
     runs = seen_runs.select("vendor_id", "process_datetime").distinct()
     w = Window.partitionBy("vendor_id").orderBy("process_datetime")
     runs = (runs.withColumn("previous_run", F.coalesce(F.lag("process_datetime").over(w),
@@ -109,7 +98,7 @@ def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool
         rows = (batch.where(F.col("process_datetime").isNotNull())
                 .select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime",
                         F.lit(epoch).cast("long").alias("epoch")))
-        (rows.repartition("vendor_id", "process_datetime").write.mode("overwrite")
+        (rows.hint("rebalance", "vendor_id", "process_datetime").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("vendor_id", "process_datetime", "epoch").parquet(f"{base}/store"))
         (rows.select("vendor_id", "process_datetime", "epoch").distinct()
@@ -125,11 +114,14 @@ def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool
 
 
 def finish(spark: SparkSession, base: str) -> None:
-    """End of stream: every vendor's last run is complete too."""
-    emit_complete_runs(spark, base, FINAL_EPOCH, final=True)
+    """End of stream: every vendor's last run is complete too. The stream may still be resumed."""
+    last = _read(spark, f"{base}/ledger", LEDGER_SCHEMA).agg(F.max("epoch")).first()[0]
+    emit_complete_runs(spark, base, max(FINAL_EPOCH, (last or 0) + 1), final=True)
 
 
 def emitted(spark: SparkSession, base: str) -> DataFrame:
-    out = _read(spark, f"{base}/out", OUTPUT_SCHEMA) if _exists(spark, f"{base}/out") \
-        else spark.createDataFrame([], OUTPUT_SCHEMA)
-    return out.select("vendor_id", "process_datetime", "patient_id", "case_id", "qc_rule_no")
+    """The rows of every run in the ledger."""
+    ledger = _read(spark, f"{base}/ledger", LEDGER_SCHEMA)
+    return (_read(spark, f"{base}/out", OUTPUT_SCHEMA)
+            .join(ledger, ["vendor_id", "process_datetime", "epoch"], "left_semi")
+            .select("vendor_id", "process_datetime", "patient_id", "case_id", "qc_rule_no"))
