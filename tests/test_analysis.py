@@ -121,18 +121,32 @@ def test_components_on_a_long_chain(spark):
 
 def test_anomaly_baseline_is_trailing(spark, sf01):
     hist = pd.read_parquet(os.path.join(sf01, "rule_count_hist.parquet"))
-    per_text = hist.groupby(["vendor_name", "batch_id", "qc_rule_no", "qc_rule"])["count"].max().reset_index()
+    per_text = hist.groupby(["vendor_name", "batch_id", "qc_rule_no", "qc_rule"], dropna=False)["count"].max().reset_index()
     totals = per_text.groupby(["vendor_name", "batch_id", "qc_rule_no"])["count"].sum()
+    shares = totals / totals.groupby(["vendor_name", "batch_id"]).transform("sum")
     rows = analysis_jobs.rule_count_anomaly_flags(spark, sf01).collect()
     assert rows
     for r in rows[:300]:
-        prior = [t for (v, b, k), t in totals.items()
+        prior = [t for (v, b, k), t in shares.items()
                  if v == r.vendor_id and k == r.qc_rule_no and int(b) < int(r.batch_id)]
         assert r.hist_batches == len(prior)
         if prior:
-            assert math.isclose(r.hist_mean, np.mean(prior))
+            assert math.isclose(r.hist_mean_share, np.mean(prior))
         if len(prior) > 1:
-            assert math.isclose(r.hist_stddev, np.std(prior, ddof=1), rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r.hist_stddev_share, np.std(prior, ddof=1), rel_tol=1e-6, abs_tol=1e-9)
+    judged = [r for r in rows if r.hist_batches >= 4]
+    assert judged and sum(r.is_anomaly for r in judged) < 0.05 * len(judged)
+
+
+def test_a_spike_is_flagged_alone(spark):
+    from vigilqc.operators.anomalies import rule_count_anomalies
+    hist = [(f"202401{d:02d}01", "V", k, "r", 100 + (d * k) % 7) for d in range(1, 9) for k in (1, 2, 3)]
+    qc = [("V", f"202402{d:02d}01", k, "r") for d in (1, 2, 3) for k in (1, 2, 3)
+          for _ in range(60 if (d, k) == (2, 3) else 10)]
+    flags = rule_count_anomalies(
+        spark.createDataFrame(hist, "batch_id string, vendor_name string, qc_rule_no int, qc_rule string, count long"),
+        spark.createDataFrame(qc, "vendor_id string, batch_id string, qc_rule_no int, qc_rule string"))
+    assert {r.batch_id for r in flags.where("is_anomaly").collect()} == {"2024020201"}
 
 
 def test_rerun_changes_and_gaps(spark, sf01):

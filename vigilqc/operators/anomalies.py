@@ -1,13 +1,16 @@
-"""Flagging batches whose per-rule exception counts depart from the vendor's own history.
-
-The baseline for a vendor's rule at batch B is the count history strictly before B:
-the mean and sample standard deviation of the rule's per-batch totals (rule texts
-added up; a rerun that repeats a batch exactly counts once, and a batch whose reruns
-disagree keeps its highest count per text). The observed count is the batch's failed
-rows in the QC table. A batch is anomalous when at least ``min_batches`` earlier
-batches exist and the count lies more than ``z_limit`` standard deviations from the
-mean (or differs from a constant history). Running sums over a window ordered by batch
-give every batch its trailing baseline without pairing batches with each other.
+"""Flagging batches whose mix of rule failures departs from the vendor's own history.
+
+A batch's failures vary with its size, so rules are compared by their share of the
+batch's failures. The baseline for a vendor's rule at batch B is the count history
+strictly before B: mean and sample variance of the rule's share over the batches that
+have it (rule texts added up; a rerun that repeats a batch exactly counts once, and a
+batch whose reruns disagree keeps its highest count per text). The observed share comes
+from the batch's failed rows in the QC table, and a share of few rows is uncertain: its
+sampling variance is added to the history's. A batch is anomalous when at least
+``min_batches`` earlier batches exist and the share lies more than ``z_limit`` standard
+deviations from the mean, and the count lies more than one row from the expected one.
+Running sums over a window ordered by batch give every batch its trailing baseline
+without pairing batches with each other.
 """
 
 from __future__ import annotations
@@ -31,30 +34,29 @@ def observed_totals(qc: DataFrame) -> DataFrame:
             .agg(F.sum("record_count").alias("record_count")))
 
 
-def rule_count_anomalies(history: DataFrame, qc: DataFrame, z_limit: float = 3.0,
+def _with_share(totals: DataFrame, count: str) -> DataFrame:
+    batch = Window.partitionBy("vendor_id", "batch_id")
+    return totals.withColumn("batch_count", F.sum(count).over(batch)).withColumn(
+        "share", F.col(count) / F.col("batch_count"))
+
+
+def rule_count_anomalies(history: DataFrame, qc: DataFrame, z_limit: float = 4.0,
                          min_batches: int = 4) -> DataFrame:
-    hist = history_totals(history).select(
-        "vendor_id", "batch_id", "qc_rule_no", F.col("total").cast("double").alias("h"),
-        F.lit(None).cast("long").alias("record_count"))
-    obs = observed_totals(qc).select(
-        "vendor_id", "batch_id", "qc_rule_no", F.lit(None).cast("double").alias("h"), "record_count")
-    both = hist.unionByName(obs).withColumn("batch_key", F.col("batch_id").try_cast("long"))
+    hist = _with_share(history_totals(history), "total").select(
+        "vendor_id", "batch_id", "qc_rule_no", F.col("share").alias("h"))
+    obs = _with_share(observed_totals(qc), "record_count")
+    both = hist.unionByName(obs, allowMissingColumns=True).withColumn("batch_key", F.col("batch_id").try_cast("long"))
     earlier = (Window.partitionBy("vendor_id", "qc_rule_no").orderBy("batch_key")
                .rangeBetween(Window.unboundedPreceding, -1))
-    stats = (both.withColumn("n", F.count("h").over(earlier))
-             .withColumn("s", F.sum("h").over(earlier))
-             .withColumn("ss", F.sum(F.col("h") * F.col("h")).over(earlier))
+    mean, n = F.col("hist_mean_share"), F.col("hist_batches")
+    stats = (both.withColumn("hist_batches", F.count("h").over(earlier))
+             .withColumn("hist_mean_share", F.avg("h").over(earlier))
+             .withColumn("hist_stddev_share", F.stddev_samp("h").over(earlier))
              .where(F.col("record_count").isNotNull()))
-    mean = F.col("s") / F.col("n")
-    var = (F.col("ss") - F.col("s") * F.col("s") / F.col("n")) / (F.col("n") - 1)
-    out = stats.select(
-        "vendor_id", "batch_id", "qc_rule_no", "record_count",
-        F.col("n").alias("hist_batches"),
-        F.when(F.col("n") > 0, mean).alias("hist_mean"),
-        F.when(F.col("n") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("hist_stddev"))
-    z = (F.col("record_count") - F.col("hist_mean")) / F.col("hist_stddev")
-    out = out.withColumn("z_score", F.when(F.col("hist_stddev") > 0, z))
-    departs = F.when(F.col("hist_stddev") > 0, F.abs(F.col("z_score")) > z_limit) \
-               .otherwise(F.col("record_count") != F.col("hist_mean"))
-    return out.withColumn("is_anomaly",
-                          F.coalesce((F.col("hist_batches") >= min_batches) & departs, F.lit(False)))
+    spread = F.sqrt(F.pow("hist_stddev_share", F.lit(2)) + mean * (1 - mean) / F.col("batch_count"))
+    far = F.abs(F.col("record_count") - mean * F.col("batch_count")) > 1
+    return (stats.withColumn("z_score", F.when(spread > 0, (F.col("share") - mean) / spread))
+            .select("vendor_id", "batch_id", "qc_rule_no", "record_count", "share", "hist_batches",
+                    "hist_mean_share", "hist_stddev_share", "z_score",
+                    F.coalesce((n >= min_batches) & far & (F.coalesce(F.abs("z_score"), F.lit(float("inf"))) > z_limit),
+                               F.lit(False)).alias("is_anomaly")))

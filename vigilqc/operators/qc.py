@@ -68,6 +68,29 @@ def qc_exception_details(spark: SparkSession, vendor_table: DataFrame,
     return order_by_rule(projected.distinct())
 
 
+def open_exceptions(qc: DataFrame) -> DataFrame:
+    """The rules each case still fails in its latest batch, and since which batch it has failed them.
+
+    A later batch in which a case only passes, or isn't rated, closes its exceptions. Rows
+    without a case can't be followed and are left out.
+    """
+    per_rule = (qc.where(F.col("case_id").isNotNull()).groupBy("vendor_id", "case_id", "qc_rule_no")
+                .agg(F.max("batch_id").alias("last_batch_id"), F.min("batch_id").alias("first_batch_id")))
+    latest = F.max("last_batch_id").over(Window.partitionBy("vendor_id", "case_id"))
+    return (per_rule.withColumn("latest", latest).where(is_failed() & (F.col("last_batch_id") == F.col("latest")))
+            .select("vendor_id", "case_id", "qc_rule_no", "last_batch_id", "first_batch_id"))
+
+
+OPEN_EXCEPTIONS_SQL = """
+WITH cases AS (SELECT vendor_id, case_id, max(batch_id) AS last FROM vendor_qc_rows
+               WHERE case_id IS NOT NULL GROUP BY vendor_id, case_id)
+SELECT q.vendor_id, q.case_id, q.qc_rule_no, c.last AS last_batch_id, min(q.batch_id) AS first_batch_id
+FROM vendor_qc_rows q JOIN cases c ON q.vendor_id IS NOT DISTINCT FROM c.vendor_id AND q.case_id = c.case_id
+WHERE q.qc_rule_no <> 0
+GROUP BY q.vendor_id, q.case_id, q.qc_rule_no, c.last HAVING max(q.batch_id) = c.last
+"""
+
+
 def rule_counts(df: DataFrame, *keys: str) -> DataFrame:
     """Failed rows counted per ``keys`` + rule number + rule text (repeats included)."""
     return (failed_records(df)

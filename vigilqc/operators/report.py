@@ -207,3 +207,30 @@ QC_REPORT_RUN_SQL = _report_sql(
 QC_REPORT_DEFAULT_PATHS_SQL = _report_sql(
     "KORIMED", ("Korimed Exceptions", "Rule Counts", "New Cases vs Prior Run"),
     "qc-reports-qa.example.invalid/qc_reports/qa/PCD2_Exception_KORIMED_2025122901", _KORIMED_COLUMNS)
+
+
+SECTION_COLUMNS = ["patient_id", "case_id", "qc_rule_no", "qc_rule", "drug_code", "ship_date", "case_status"]
+
+
+def section_diff(details: DataFrame, from_batch: str, to_batch: str) -> DataFrame:
+    """Rows that only one of two batches' details sections has, per vendor: 'added' or 'removed'.
+
+    Repeated rows count once and NULLs equal each other. A failure whose status changed is
+    a removed and an added row.
+    """
+    batch = F.col("batch_id")
+    sides = (details.where(batch.isin(from_batch, to_batch)).groupBy("vendor_id", *SECTION_COLUMNS)
+             .agg(F.max(batch == from_batch).alias("before"), F.max(batch == to_batch).alias("after")))
+    return sides.where(F.col("before") != F.col("after")).select(
+        "vendor_id", F.when(F.col("after"), "added").otherwise("removed").alias("change"), *SECTION_COLUMNS)
+
+
+REPORT_SECTION_DIFF_SQL = """
+WITH s AS (SELECT DISTINCT batch_id, vendor_id, patient_id, case_id, qc_rule_no, qc_rule, drug_code, ship_date,
+                  case_status FROM report_details_archive),
+a AS (SELECT * EXCLUDE (batch_id) FROM s WHERE batch_id = '2025122201'),
+b AS (SELECT * EXCLUDE (batch_id) FROM s WHERE batch_id = '2025122901')
+SELECT vendor_id, 'added' AS change, * EXCLUDE (vendor_id) FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+UNION ALL
+SELECT vendor_id, 'removed', * EXCLUDE (vendor_id) FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+"""

@@ -107,3 +107,8 @@ def batch_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly Mondays with no batch between each vendor's first and last batch."""
     return qcops.vendor_batch_gaps(tables.vendor_qc_rows(spark, tables_dir))
+
+
+def open_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The worklist: failures that each case still has in its latest batch."""
+    return qcops.open_exceptions(tables.vendor_qc_rows(spark, tables_dir))

@@ -123,3 +123,9 @@ def qc_report_outbound_publish(spark: SparkSession, tables_dir: str, env: str =
     """Publish the environment's finished reports; a report without its manifest is skipped."""
     run_all_vendors(spark, tables_dir, env, batch_id, publish=False)
     return spark.createDataFrame(publish_all(spark, tables_dir, env, batch_id), PUBLISH_SCHEMA)
+
+
+def report_section_diff(spark: SparkSession, tables_dir: str, from_batch: str = "2025122201",
+                        to_batch: str = "2025122901") -> DataFrame:
+    """What changed in each vendor's delivered details section between two batches' reports."""
+    return rep.section_diff(tables.read_table(spark, tables_dir, "report_details_archive"), from_batch, to_batch)
