@@ -67,6 +67,43 @@ def window_prefixes(documents: DataFrame, windows: DataFrame) -> DataFrame:
                      .where(F.col("known") == F.size("window")).select("id", "rarest.key", "rarest.place"))
 
 
+def _once(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once a row, also where a filter repeats the expression."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _covered(found: Column) -> Column:
+    """How many words lie in at least one of the windows found."""
+    spans = F.array_sort(F.transform(found, lambda c: F.struct(
+        c["start"].alias("start"), (c["start"] + F.size(c["window"])).alias("stop"))))
+    return F.aggregate(
+        spans, F.struct(F.lit(0).alias("stop"), F.lit(0).cast("long").alias("n")),
+        lambda seen, s: F.struct(F.greatest(seen["stop"], s["stop"]).alias("stop"),
+                                 (seen["n"] + F.greatest(F.lit(0), s["stop"] - F.greatest(seen["stop"], s["start"]))).alias("n")),
+        lambda seen: seen["n"])
+
+
+def _judged(words: Column, candidates: Column, least_percent: int) -> Column:
+    """The columns in ``RESULTS``, from a document's words and the windows that may start there."""
+    def occurs(c: Column) -> Column:
+        there = F.slice(words, c["start"] + 1, F.size(c["window"]))
+        return (c["start"] + F.size(c["window"]) <= F.size(words)) & (
+            F.transform(there, lambda w: F.translate(w, UPPER, LOWER)) == c["window"])
+
+    def verdict(found: Column) -> Column:
+        items = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda c: c["items"]))))
+        counted = F.struct(F.size(words).cast("long").alias("n_words"),
+                           F.coalesce(_covered(found), F.lit(0).cast("long")).alias("n_hit"),
+                           F.coalesce(items, F.array().cast("array<string>")).alias("items"))
+        return _once(counted, lambda c: F.struct(
+            c["n_words"].alias("n_words"), c["n_hit"].alias("n_hit"),
+            F.size(c["items"]).cast("long").alias("n_items"),
+            F.sha2(F.concat_ws(",", c["items"]), 256).alias("items_sha256"),
+            ((c["n_hit"] > 0) & (100 * c["n_hit"] >= least_percent * c["n_words"])).alias("contaminated")))
+
+    return _once(F.filter(candidates, occurs), verdict)
+
+
 def with_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13,
                        least_percent: int = 5) -> DataFrame:
     """``documents`` plus a struct ``contamination`` of the columns in ``RESULTS``.
@@ -84,28 +121,9 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
                   .join(windows, "id").groupBy(F.col("doc_id").alias("of_doc"))
                   .agg(F.collect_set(F.struct("start", "window", "items")).alias("candidates")))
     joined = (documents.select(F.struct("*").alias("row"), "doc_id")
-              .join(candidates, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
-              .select("row", "candidates", words_of(F.col("row.text")).alias("words")))
-
-    def occurs(c: Column) -> Column:
-        there = F.slice("words", c["start"] + 1, F.size(c["window"]))
-        return (c["start"] + F.size(c["window"]) <= F.size("words")) & (
-            F.transform(there, lambda w: F.translate(w, UPPER, LOWER)) == c["window"])
-
-    spans = F.array_sort(F.transform("found", lambda c: F.struct(c["start"].alias("start"), (c["start"] + F.size(c["window"])).alias("stop"))))
-    covered = F.aggregate(
-        spans, F.struct(F.lit(0).alias("stop"), F.lit(0).cast("long").alias("n")),
-        lambda seen, s: F.struct(F.greatest(seen["stop"], s["stop"]).alias("stop"),
-                                 (seen["n"] + F.greatest(F.lit(0), s["stop"] - F.greatest(seen["stop"], s["start"]))).alias("n")),
-        lambda seen: seen["n"])
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: c["items"]))))
-    n_words, n_hit = F.col("n_words"), F.coalesce("n_hit", F.lit(0).cast("long"))
-    return (joined.select("row", F.size("words").cast("long").alias("n_words"), F.filter("candidates", occurs).alias("found"))
-            .select("row", "n_words", covered.alias("n_hit"), F.coalesce(items, F.array().cast("array<string>")).alias("items"))
-            .select("row.*", F.struct(
-                "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-                F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-                ((n_hit > 0) & (100 * n_hit >= least_percent * n_words)).alias("contaminated")).alias("contamination")))
+              .join(candidates, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left"))
+    judged = _once(words_of(F.col("row.text")), lambda words: _judged(words, F.col("candidates"), least_percent))
+    return joined.select("row.*", judged.alias("contamination"))
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
