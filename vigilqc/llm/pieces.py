@@ -8,7 +8,8 @@ border; then each chunk is traced back on its own.
 
 No piece continues across the start of a run of spaces, so paths meet there: a chunk's
 matrix is the sum of a short head, a middle and a short tail, and segmented words are
-remembered.
+remembered. Paths also meet between a letter and a mark that no piece joins to letters,
+so a word is learned once, whatever punctuation follows it.
 
 Characters without a piece become UTF-8 byte pieces, which makes decoding exact.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from vigilqc.llm.storage import corpus_table
 
-UNIT = re.compile(" *[^ ]+| +")
+LETTERS = "A-Za-z\u00C0-\u1FFF"
 REMEMBERED = 400_000
 BYTE_SCORE = -25.0
 
@@ -60,8 +61,17 @@ class PieceModel:
         self.begun |= {p: (score, (i,)) for p, (score, i) in self.pieces.items()}
         if any(re.search("[^ ] ", p) for p in self.pieces):
             raise ValueError("a piece continues across the start of a run of spaces")
+        self.units = self._units()
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def _units(self) -> re.Pattern:
+        """Splits a text where no piece of this model can cross."""
+        beside = re.compile(f"(?=([{LETTERS}][^{LETTERS}]|[^{LETTERS}][{LETTERS}]))", re.S)
+        joined = set("".join(chain.from_iterable(map(beside.findall, self.pieces))))
+        marks = "".join(re.escape(c) for c in map(chr, range(128)) if not c.isalnum() and c not in joined | {" "})
+        apart = f" *+[{LETTERS}]++(?=[{marks} ]|\\Z)| *+[{marks}]++(?=[{LETTERS}])|" if marks else ""
+        return re.compile(apart + " *[^ ]+| +")
+
     def steps(self, text: str, at: int) -> list[tuple[int, float, tuple[int, ...]]]:
         """The pieces that can start at ``at``: end, score and ids."""
         found = []
@@ -101,7 +111,7 @@ class PieceModel:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text in which a first space has been put before the first word."""
-        units = UNIT.findall(text)
+        units = self.units.findall(text)
         if len(self.known) >= REMEMBERED:
             self.known.clear()
         for unit in set(units).difference(self.known):
@@ -124,7 +134,7 @@ class PieceModel:
         to_cut = [-math.inf] * first + [0.0]
         for at in reversed(range(first)):
             to_cut[at] = max((score + to_cut[end] for end, score, _ in self.steps(text[:first], at)), default=-math.inf)
-        middle = sum(self.unit(u)[0] for u in UNIT.findall(text[first:last]))
+        middle = sum(self.unit(u)[0] for u in self.units.findall(text[first:last]))
         return np.array(to_cut[:width])[:, None] + middle + self._forward(text[last:], 0, size - last)[None, :]
 
     def _forward(self, text: str, start: int, size: int) -> np.ndarray:
