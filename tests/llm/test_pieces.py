@@ -25,6 +25,12 @@ def test_round_trip(model, text):
     assert model.decode(model.encode(" " + text)) == text
 
 
+@pytest.mark.parametrize("text", [" thin.\nNt", " don't,***", " x²., y", " ('a')%%%", "...né!! ", " été\n\n$$$b_c"])
+def test_splitting_words_from_marks_keeps_the_best_score(model, text):
+    assert "".join(model.units.findall(text)) == text
+    assert score(model, model.encode(text)) == pytest.approx(model.unit(text)[0])
+
+
 def test_chunks_reach_the_best_score(model):
     rng = random.Random(2)
     for alphabet in ("abcdeinrst ", "abst", " ", "é日 a"):
