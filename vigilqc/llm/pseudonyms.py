@@ -36,9 +36,19 @@ FOUND = re.compile(r"""
   | (?P<ip>(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}
         (?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9]))
   | (?P<date>(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9/-]))
-  | (?P<number>(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ -]?[0-9]){8,18}(?![0-9A-Za-z])
-        |(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)[ .-]?[0-9](?:[ -]?[0-9]){4,10}(?![0-9A-Za-z])
-        |(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-]))
+  | (?P<card>(?<![0-9A-Za-z])(?<![0-9]-)[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{6}(?P=gap)[0-9]{4,5})
+        (?![0-9A-Za-z]|-[0-9]))
+  | (?P<number>(?<![0-9A-Za-z])\+(?:(?:1|7|44|52|91)(?:[ -]?\([0-9]{3}\)[ -]?[0-9]{3}[ -]?[0-9]{4}|[ -](?:[ -]?[0-9]){10})
+            |(?:27|31|33|34|41|48|61)[ -](?:[ -]?[0-9]){9})(?![0-9A-Za-z]|-[0-9])
+        |(?<![0-9A-Za-z+])(?<![0-9]-)[0-9]{3}(?P<dash>[ -])[0-9]{3}(?P=dash)[0-9]{4}(?![0-9A-Za-z]|-[0-9])
+        |(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])
+        |(?<![0-9A-Za-z+])(?<![0-9]-)[0-9]{9,19}(?![0-9A-Za-z]|-[0-9]))
+""", re.X)
+#: Digits in any other grouping, looked for between the values above; ends before an address or date where it can.
+DIGITS = re.compile(r"""(?<![0-9A-Za-z])(?:
+    (?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ -]?[0-9]){8,18}(?![0-9A-Za-z]|[./:][0-9])
+  | (?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ -]?[0-9]){8,18}(?![0-9A-Za-z])
+  | \+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)[ .-]?[0-9](?:[ -]?[0-9]){4,10}(?![0-9A-Za-z]))
 """, re.X)
 DATE_FORMATS = ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y")
 
@@ -152,19 +162,38 @@ def pseudonym(kind: str, text: str, key: bytes, inverse: bool = False) -> str:
             return _refilled(text, moved)
 
 
+def personal_values(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of each value in ``text``, in order.
+
+    Formats with a grouping of their own come first, so a value is the same whatever
+    numbers stand beside it; other runs of digits are taken from what lies between.
+    """
+    at = done = 0
+    while match := FOUND.search(text, at):
+        kind, (start, end) = match.lastgroup, match.span()
+        if kind == "card":
+            digits = re.sub("[ -]", "", match[0])
+            if luhn_digit(digits[:-1]) != digits[-1]:
+                at = start + 1
+                continue
+            kind = "number"
+        yield from (("number", *m.span()) for m in DIGITS.finditer(text, done, start))
+        yield kind, start, end
+        at = done = end
+    yield from (("number", *m.span()) for m in DIGITS.finditer(text, done))
+
+
 def pseudonymized(text: str | None, key: bytes) -> tuple[str | None, int]:
     """A text with its personal values replaced, and how many there were."""
     if not text or not re.search("[0-9@\"]", text):
         return text, 0
-    count = 0
-
-    def replaced(match: re.Match) -> str:
-        nonlocal count
-        moved = pseudonym(match.lastgroup, match[0], key)
-        count += moved != match[0]
-        return moved
-
-    return FOUND.sub(replaced, text), count
+    parts, count, done = [], 0, 0
+    for kind, start, end in personal_values(text):
+        moved = pseudonym(kind, text[start:end], key)
+        count += moved != text[start:end]
+        parts += text[done:start], moved
+        done = end
+    return "".join(parts) + text[done:], count
 
 
 def session_key(spark: SparkSession) -> bytes:
