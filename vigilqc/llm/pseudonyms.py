@@ -50,6 +50,13 @@ DIGITS = re.compile(r"""(?<![0-9A-Za-z])(?:
   | (?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ -]?[0-9]){8,18}(?![0-9A-Za-z])
   | \+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)[ .-]?[0-9](?:[ -]?[0-9]){4,10}(?![0-9A-Za-z]))
 """, re.X)
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29
+    ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20
+    LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29
+    PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+    YE30""".split()}
 DATE_FORMATS = ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y")
 
 
@@ -94,6 +101,23 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
+def iban_size(text: str) -> int:
+    """How much of ``text`` is a valid IBAN; 0 if it begins with none.
+
+    Upper-case words may follow the account. Countries without a listed length end where
+    the check passes.
+    """
+    places = [i for i, c in enumerate(text) if c != " "]
+    plain = text.replace(" ", "")
+    listed = IBAN_LENGTHS.get(plain[:2])
+    for n in [listed] if listed else range(len(plain), 11, -1):
+        if n <= len(plain) and iban_digits(plain[:2], plain[4:n]) == plain[2:4]:
+            end = places[n - 1] + 1
+            if not text[end:end + 1].strip():
+                return end
+    return 0
+
+
 def _characters(text: str, key: bytes, kind: str, inverse: bool) -> str:
     """``text`` with its ASCII letters and digits permuted within their kinds; the rest stays."""
     sets = [next((s for s in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in s), "")
@@ -177,6 +201,11 @@ def personal_values(text: str) -> Iterator[tuple[str, int, int]]:
                 at = start + 1
                 continue
             kind = "number"
+        if kind == "iban":
+            end = start + iban_size(match[0])
+            if end == start:
+                at = start + 1
+                continue
         yield from (("number", *m.span()) for m in DIGITS.finditer(text, done, start))
         yield kind, start, end
         at = done = end
