@@ -35,12 +35,14 @@ FOUND = re.compile(r"""
   | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\ ?[0-9A-Z]{4}){2,7}(?:\ ?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))
   | (?P<ip>(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}
         (?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9]))
-  | (?P<date>(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9/-]))
+  | (?P<date>(?<![0-9/.-])(?:[0-9]{4}(?P<ymd>[/-])[0-9]{1,2}(?P=ymd)[0-9]{1,2}
+        |[0-9]{1,2}(?P<dmy>[/.-])[0-9]{1,2}(?P=dmy)[0-9]{4})(?![0-9/-]))
   | (?P<card>(?<![0-9A-Za-z])(?<![0-9]-)[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{6}(?P=gap)[0-9]{4,5})
         (?![0-9A-Za-z]|-[0-9]))
-  | (?P<number>(?<![0-9A-Za-z])\+(?:(?:1|7|44|52|91)(?:[ -]?\([0-9]{3}\)[ -]?[0-9]{3}[ -]?[0-9]{4}|[ -](?:[ -]?[0-9]){10})
-            |(?:27|31|33|34|41|48|61)[ -](?:[ -]?[0-9]){9})(?![0-9A-Za-z]|-[0-9])
-        |(?<![0-9A-Za-z+])(?<![0-9]-)[0-9]{3}(?P<dash>[ -])[0-9]{3}(?P=dash)[0-9]{4}(?![0-9A-Za-z]|-[0-9])
+  | (?P<number>(?<![0-9A-Za-z])\+(?:(?:1|7|44|52|91)(?:[ .-]?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[ .-](?:[ .-]?[0-9]){10})
+            |(?:27|31|33|34|41|48|61)[ .-](?:[ .-]?[0-9]){9})(?![0-9A-Za-z]|-[0-9])
+        |\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z]|-[0-9])
+        |(?<![0-9A-Za-z+])(?<![0-9][.-])(?:1[.-])?[0-9]{3}(?P<dash>[ .-])[0-9]{3}(?P=dash)[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])
         |(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])
         |(?<![0-9A-Za-z+])(?<![0-9]-)[0-9]{9,19}(?![0-9A-Za-z]|-[0-9]))
 """, re.X)
@@ -48,7 +50,7 @@ FOUND = re.compile(r"""
 DIGITS = re.compile(r"""(?<![0-9A-Za-z])(?:
     (?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ -]?[0-9]){8,18}(?![0-9A-Za-z]|[./:][0-9])
   | (?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ -]?[0-9]){8,18}(?![0-9A-Za-z])
-  | \+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)[ .-]?[0-9](?:[ -]?[0-9]){4,10}(?![0-9A-Za-z]))
+  | (?:\+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)|\(0[0-9]{1,4}\))[ .-]?[0-9](?:[ -]?[0-9]){4,10}(?![0-9A-Za-z]))
 """, re.X)
 #: Characters of an IBAN by country.
 IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """
@@ -57,7 +59,7 @@ IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """
     LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29
     PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
     YE30""".split()}
-DATE_FORMATS = ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y")
+DATE_FORMATS = ("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%m-%d-%Y", "%d-%m-%Y")
 
 
 def permuted(value: int, size: int, key: bytes, tweak: str, inverse: bool = False) -> int:
@@ -137,6 +139,16 @@ def _characters(text: str, key: bytes, kind: str, inverse: bool) -> str:
     return "".join(out)
 
 
+def _date_shape(day: int) -> tuple[bool, bool, bool]:
+    """What a pseudonym has in common with its date.
+
+    So it fits every layout, with leading zeros or without, and a day that can't be a month
+    stays one: a date has the same pseudonym in all layouts, and each can be inverted.
+    """
+    date = datetime.date.fromordinal(FIRST_DAY + day)
+    return date.month < 10, date.day < 10, date.day > 12
+
+
 def _refilled(text: str, characters: str) -> str:
     """``text`` with its letters and digits replaced in order by ``characters``."""
     rest = iter(characters)
@@ -163,7 +175,10 @@ def pseudonym(kind: str, text: str, key: bytes, inverse: bool = False) -> str:
                 continue
             if 0 <= day <= LAST_DAY - FIRST_DAY:
                 moved = permuted(day, LAST_DAY - FIRST_DAY + 1, key, kind, inverse)
-                return datetime.date.fromordinal(FIRST_DAY + moved).strftime(form)
+                while _date_shape(moved) != _date_shape(day):
+                    moved = permuted(moved, LAST_DAY - FIRST_DAY + 1, key, kind, inverse)
+                fields = iter(re.findall("[0-9]+", datetime.date.fromordinal(FIRST_DAY + moved).strftime(form)))
+                return re.sub("[0-9]+", lambda m: next(fields)[-len(m[0]):], text)
         return text
     plain = re.sub("[^0-9A-Za-z]", "", text)
     if kind == "iban":
