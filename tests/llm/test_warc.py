@@ -31,6 +31,15 @@ def test_round_trip_and_revisits(spark, scratch_dir):
         assert (r["record_type"], r["refers_to"]) == (("revisit", original[page_id]) if page_id in original else ("response", None))
 
 
+def test_page_with_several_payloads_keeps_each(spark, scratch_dir):
+    rows = [(1, "u", "copied", "x"), (2, "v", "copied", "x"), (2, "v", "only here", "x"), (3, "w", "only here", "x"), (2, "v", "unique", "x")]
+    found = archive(spark, rows, scratch_dir).collect()
+    assert sorted((r["page_id"], r["payload_digest"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in found) == sorted([
+        (1, sha1("copied"), "response", None, 6), (2, sha1("copied"), "revisit", 1, 6), (2, sha1("only here"), "response", None, 9),
+        (3, sha1("only here"), "revisit", 2, 9), (2, sha1("unique"), "response", None, 6)])
+    assert len({r["record_id"] for r in found}) == len(rows)
+
+
 def test_short_payloads_stay_responses(spark, scratch_dir):
     found = archive(spark, ROWS, scratch_dir, least_bytes=5)
     assert {r["page_id"] for r in found.where("record_type = 'revisit'").collect()} == {3}

@@ -34,27 +34,28 @@ def base32_sha1(data: Column) -> Column:
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def record_id(page_id: Column) -> Column:
-    """A stable urn:uuid for a page's record."""
-    h = F.md5(F.concat(F.lit("page "), F.coalesce(page_id.cast("string"), F.lit(""))))
+def record_id(page_id: Column, digest: Column) -> Column:
+    """A stable urn:uuid for the record of a page with this payload."""
+    h = F.md5(F.concat(F.lit("page "), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(" "), digest))
     parts = [F.substring(h, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
 def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``pages`` (page_id, url, html) plus ``refers_to``: the smallest page_id with an equal payload.
+    """``pages`` (page_id, url, html) plus ``digest`` and ``refers_to``: the smallest page_id with an equal payload.
 
-    It is null for that page itself and for payloads under ``least_bytes``. Null html is an
+    A page_id may occur with several payloads; each is looked at by itself. ``refers_to`` is null for that page itself and for payloads under ``least_bytes``. Null html is an
     empty payload. Rows without a page_id are never originals nor revisits.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
+    digest = F.sha2(payload, 256).alias("digest")
     headers = (pages.where(F.col("page_id").isNotNull() & (F.octet_length(payload) >= least_bytes))
-               .select("page_id", F.sha2(payload, 256).alias("digest")))
+               .select("page_id", digest))
     originals = (headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
                  .where("copies > 1").drop("copies"))
     revisits = (headers.join(originals, "digest").where(F.col("page_id") != F.col("original"))
-                .select("page_id", F.col("original").alias("refers_to")).distinct())
-    return pages.select("page_id", "url", payload.alias("html")).join(revisits, "page_id", "left")
+                .select("page_id", "digest", F.col("original").alias("refers_to")).distinct())
+    return pages.select("page_id", "url", payload.alias("html"), digest).join(revisits, ["page_id", "digest"], "left")
 
 
 def warc_record(captured_at: str) -> Column:
@@ -72,12 +73,12 @@ def warc_record(captured_at: str) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        header("WARC-Record-ID", record_id(F.col("page_id"))),
+        header("WARC-Record-ID", record_id(F.col("page_id"), F.col("digest"))),
         header("WARC-Date", F.lit(captured_at)),
         optional("Page-ID", F.col("page_id").cast("string")),
         optional("WARC-Target-URI", url),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html")))),
-        F.when(revisit, F.concat(header("WARC-Refers-To", record_id(F.col("refers_to"))),
+        F.when(revisit, F.concat(header("WARC-Refers-To", record_id(F.col("refers_to"), F.col("digest"))),
                                  header("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(F.lit("")),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block).cast("string")),
