@@ -1,6 +1,7 @@
 """Windows hold every turn once as new, within the budget, and read back exactly."""
 
 import hashlib
+import os
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_windows_repeat_system_turn_and_limited_history(spark, conversations):
         assert all(t["start"] >= r["new_from"] for t in r["targets"])
 
 
+def test_windows_stay_within_the_budget(spark, conversations):
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # made-up turns, some nearly as large as the budget
+    rows = conversations + [(5, t, "system" if t == 0 else "assistant", "word " * (t * 37 % 190), 0) for t in range(150)]
+    windows = chat.training_windows(spark.createDataFrame(rows, SCHEMA), budget=200, history=60).collect()
+    sizes = [(len(processor.encode(w["text"])), len(chat.TURN.findall(w["text"]))) for w in windows]
+    assert all(tokens <= 200 or turns == 1 for tokens, turns in sizes)
+    assert sum(tokens > 200 for tokens, _ in sizes) < 15 and max(turns for _, turns in sizes) > 3
+
+
 def test_no_rows(spark, conversations):
     windows = chat.training_windows(spark.createDataFrame(conversations, SCHEMA).limit(0))
     assert chat.window_digests(windows).count() == 0

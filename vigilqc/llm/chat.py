@@ -1,9 +1,9 @@
 """Chat conversations as training windows of a bounded number of tokens.
 
-Prefix sums of the turns' tokens place every turn in a window of ``budget`` tokens, so
-windows need no sequential pass and end between turns. A window repeats the conversation's
-system turn and the last turns before it, both outside the loss mask, so each assistant
-text is a target exactly once.
+Windows end between turns. Their borders follow from the turns' sizes alone, which stream
+through one task per conversation in blocks, without the texts. A window repeats the
+conversation's system turn and the last turns before it, both outside the loss mask, so each
+assistant text is a target exactly once.
 
 Template: ``<|im_start|>role\\ntext<|im_end|>\\n``. Control strings inside roles and texts
 get a backslash after their first character (one more, where they have some already), which
@@ -15,18 +15,22 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilqc.llm.storage import written
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: What follows the first character of each control string of common chat templates.
 CONTROL_ENDS = r"(\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\])"
 TURN = re.compile(re.escape(OPEN) + r"(.*?)\n(.*?)" + re.escape(CLOSE) + "\n", re.S)
 BLOCK_TURNS = 64
+SPANS = "conv_id long, window long, with_system boolean, before long, start long, stop long"
 WINDOWS = "conv_id long, window long, text string, new_from int, targets array<struct<start:int,end:int>>"
 
 
@@ -56,25 +60,65 @@ def token_counts(text: Column, model_path: str | None = None) -> Column:
 
 
 def placed_turns(turns: DataFrame) -> DataFrame:
-    """``turns`` (conv_id, turn, role, text, n_tokens) plus ``place`` and ``start``.
+    """``turns`` (conv_id, turn, role, text, n_tokens) with ``place`` instead of ``turn``.
 
-    ``place`` counts a conversation's turns and ``start`` their tokens before this one, in
-    the order of turn, role and text. Sums run within blocks of consecutive turns first,
-    then over the blocks' totals, so a very long conversation is spread over tasks.
+    ``place`` counts a conversation's turns in the order of turn, role and text, first within
+    blocks of consecutive turns, then over the blocks, so a very long conversation is spread
+    over tasks.
     """
     turns = turns.withColumn("block", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-1)))
-    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (turns.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"))
-              .select(F.col("conv_id").alias("of_conv"), F.col("block").alias("of_block"),
-                      *(F.coalesce(F.sum(c).over(before.partitionBy("conv_id")), F.lit(0)).alias(f"{c}_before")
-                        for c in ("n", "tokens"))))
+    before = Window.partitionBy("of_conv").orderBy("of_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (turns.groupBy(F.col("conv_id").alias("of_conv"), F.col("block").alias("of_block")).agg(F.count("*").alias("n"))
+              .select("of_conv", "of_block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before")))
     within = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (turns.withColumn("__place", F.row_number().over(within) - 1)
-            .withColumn("__start", F.sum("n_tokens").over(running) - F.col("n_tokens"))
             .join(blocks, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("block") == F.col("of_block")))
-            .select("conv_id", "role", "text", "n_tokens", (F.col("__place") + F.col("n_before")).alias("place"),
-                    (F.col("__start") + F.col("tokens_before")).alias("start")))
+            .select("conv_id", "role", "text", "n_tokens", (F.col("__place") + F.col("n_before")).alias("place")))
+
+
+def _spans(budget: int, history: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds each window's turns: repeated ones from ``before``, new ones from ``start`` to ``stop``."""
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [part.split()[0] for part in SPANS.split(", ")]
+        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
+        batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
+        key = None
+        for batch in batches:
+            done = []
+            for conv, system, turns in zip(*(batch[c].to_pylist() for c in ("conv_id", "system", "turns")), strict=True):
+                if key != (conv,):
+                    if key:
+                        done.append((*key, window, with_system, before, start, place))
+                    key, window, with_system, before, start, place = (conv,), 0, False, 0, 0, 0
+                    total, system_size, recent, recent_size = 0, None, deque(), 0
+                for size in (t["n_tokens"] for t in turns):
+                    if place > start and total + size > budget:
+                        done.append((conv, window, with_system, before, start, place))
+                        window, before, start, total = window + 1, place, place, 0
+                        with_system = system_size is not None and system_size + size <= budget
+                        if with_system:
+                            total = system_size
+                        room = min(history, budget - total - size)
+                        for earlier in reversed(recent):
+                            if earlier > room:
+                                break
+                            room, total, before = room - earlier, total + earlier, before - 1
+                    total += size
+                    if place == 0 and system:
+                        system_size = size
+                    else:
+                        recent.append(size)
+                        recent_size += size
+                        while recent_size > history:
+                            recent_size -= recent.popleft()
+                    place += 1
+            if done:
+                yield batch_of(done)
+        if key:
+            yield batch_of([(*key, window, with_system, before, start, place)])
+
+    return spans
 
 
 def training_windows(conversations: DataFrame, budget: int = 2048, history: int = 512,
@@ -82,24 +126,28 @@ def training_windows(conversations: DataFrame, budget: int = 2048, history: int
     """Formatted windows: text, where its new turns begin, and its targets (code points).
 
     Null roles and texts are empty, null turns come first, and repeated rows are turns of
-    their own. A turn over the budget is kept whole. History takes the turns of up to
-    ``history`` tokens that reach into the last ``history`` tokens before the window's
-    border or across it, so it stays under twice that number.
+    their own. System turn, history and new turns have at most ``budget`` tokens together,
+    template marks included; only a turn that is larger by itself exceeds it, alone in its
+    window. History takes the last turns of up to ``history`` tokens that leave room for a
+    new turn; the system turn is left out where it doesn't fit beside one.
     """
     if history > budget:
         raise ValueError("history must not exceed the budget")
     filled = conversations.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    turns = (placed_turns(filled.withColumn("n_tokens", token_counts(F.col("text"), model_path)))
-             .withColumn("own", F.floor(F.col("start") / budget)).withColumn("stop", F.col("start") + F.col("n_tokens")))
+    formatted = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit("\n"), escaped(F.col("text")), F.lit(f"{CLOSE}\n"))
+    turns = written(placed_turns(filled.withColumn("n_tokens", token_counts(formatted, model_path))), "turns")
     system = (F.col("place") == 0) & (F.col("role") == "system")
-    new = turns.select("conv_id", F.col("own").alias("window"), F.lit(2).alias("part"), "place", "role", "text")
-    first, last = F.greatest(F.col("own") + 1, F.floor(F.col("stop") / budget)), F.floor((F.col("stop") + history - 1) / budget)
-    again = (turns.where(~system & (F.col("n_tokens") <= history) & (first <= last))
-             .select("conv_id", F.explode(F.sequence(first, last)).alias("window"), F.lit(1).alias("part"), "place", "role", "text"))
-    later = turns.where("own > 0").select(F.col("conv_id").alias("of_conv"), F.col("own").alias("window")).distinct()
-    kept = (turns.where(system).join(later, F.col("conv_id").eqNullSafe(F.col("of_conv")))
-            .select("conv_id", "window", F.lit(0).alias("part"), "place", "role", "text"))
-    rows = (new.union(again).union(kept)
+    sizes = (turns.groupBy("conv_id", F.floor(F.col("place") / BLOCK_TURNS).alias("block"))
+             .agg(F.max(system).alias("system"), F.sort_array(F.collect_list(F.struct("place", "n_tokens"))).alias("turns")))
+    spans = written(sizes.repartition("conv_id").sortWithinPartitions("conv_id", "block")
+                    .mapInArrow(_spans(budget, history), SPANS), "spans").withColumnRenamed("conv_id", "of_conv")
+    same = F.col("conv_id").eqNullSafe(F.col("of_conv"))
+    places = (spans.repartition("of_conv", "window")
+              .select("of_conv", "window", "start", F.explode(F.sequence("before", F.col("stop") - 1)).alias("at"))
+              .select("of_conv", "window", "at", F.when(F.col("at") < F.col("start"), 1).otherwise(2).alias("part")))
+    columns = ["conv_id", "window", "part", "place", "role", "text"]
+    kept = turns.where(system).join(spans.where("with_system"), same).withColumn("part", F.lit(0))
+    rows = (turns.join(places, same & (F.col("place") == F.col("at"))).select(columns).union(kept.select(columns))
             .select("conv_id", "window", "part", "place", F.col("role") == "assistant",
                     escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
             .repartition("conv_id", "window").sortWithinPartitions("conv_id", "window", "part", "place"))
