@@ -85,12 +85,21 @@ def answered(sent: DataFrame, kind: str, answer: Callable[..., tuple[np.ndarray,
     return sent.groupBy("bucket").applyInArrow(gather, ANSWER)
 
 
+def _marked(low: np.ndarray, bucket: np.ndarray | np.uint64) -> np.ndarray:
+    """Low six bytes and bucket as one number, different for different keys.
+
+    From 2^17 buckets on, a bucket's low bits are among the six bytes too; its bits above
+    the sixteenth are folded onto those, from which they can be told again.
+    """
+    return low | ((bucket ^ bucket >> np.uint64(16)) & np.uint64(0xFFFF)) << np.uint64(48)
+
+
 def known_keys(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """An answered chunk's keys, sorted, in the form that ``short`` gives, and their facts."""
     keys, facts = [np.empty(0, np.uint64)], [np.empty(0, kind)]
     for k, f in zip(table["keys"], table["facts"], strict=True):
         data = k.as_py()
-        keys.append(unpacked(data[4:]) | np.uint64(int.from_bytes(data[:4], "little") << 48))
+        keys.append(_marked(unpacked(data[4:]), np.uint64(int.from_bytes(data[:4], "little"))))
         facts.append(np.frombuffer(f.as_py(), kind))
     keys, facts = np.concatenate(keys), np.concatenate(facts)
     order = np.argsort(keys, kind="stable")
@@ -102,7 +111,7 @@ def short(keys: np.ndarray, buckets: int) -> np.ndarray:
     low = keys & np.uint64((1 << 48) - 1)
     if buckets == 1:
         return low
-    return low | (keys >> np.uint64(64 - buckets.bit_length() + 1)) << np.uint64(48)
+    return _marked(low, keys >> np.uint64(64 - buckets.bit_length() + 1))
 
 
 def looked_up(keys: np.ndarray, known: np.ndarray, facts: np.ndarray, missing: int) -> np.ndarray:
