@@ -68,6 +68,12 @@ def test_stage_keeps_one_of_each(spark, rows):
     assert kept.columns == df.columns
 
 
+def test_stage_keeps_repeated_rows_once(spark):
+    rows = [("a b c", 5), ("a b c", 5), ("a b c", 6), ("d e f", 5), ("a b c", None), ("a b c", None), ("x", None), (None, 7), (None, 7)]
+    kept = ngram_join.one_of_each_component(spark, spark.createDataFrame(rows, "text string, doc_id long"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows) - {("a b c", 6)}, key=str)
+
+
 def test_no_rows_and_rows_without_id(spark):
     df = spark.createDataFrame([(None, "a b c"), (5, "a b c"), (5, "a b c")], "doc_id long, text string")
     assert ngram_join.near_duplicates(df.limit(0)).count() == 0

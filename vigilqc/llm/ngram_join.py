@@ -225,7 +225,14 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_component(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """A corpus stage: the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates(documents.select("doc_id", "text"))
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").union(documents.where("doc_id IS NULL"))
+    """A corpus stage: the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat a doc_id and its text stay once; different texts with one doc_id stay or
+    go together. Rows without a doc_id are compared among themselves, and only for equal
+    texts, each of which stays once.
+    """
+    found = near_duplicates(documents.select("doc_id", "text")).groupBy("doc_id").agg(
+        F.count("*").alias("n_rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    kept = written(found.where("kept"), "kept")
+    once, repeated = (documents.join(kept.where(n), "doc_id", "left_semi").select(documents.columns) for n in ("n_rows = 1", "n_rows > 1"))
+    return once.union(repeated.union(documents.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"]))
