@@ -51,6 +51,22 @@ def test_equals_brute_force(spark, monkeypatch):
         assert sorted((tuple(r)[:5] for r in found), key=str) == brute(rows, length)
 
 
+def test_strings_around_a_frequent_phrase_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(byte_repeats.exchange, "bucket_count", lambda size: 4)
+    dealt, answered, groups = byte_repeats.exchange.dealt, byte_repeats.exchange.answered, []
+    monkeypatch.setattr(byte_repeats.exchange, "dealt", lambda d, size: dealt(d, 5_000))
+    monkeypatch.setattr(byte_repeats.exchange, "answered", lambda sent, *rest: groups.append(sent) or answered(sent, *rest))
+    rng = random.Random(8)
+    part = lambda: "".join(rng.choices("abcdefgh", k=40))
+    phrase, ends = part(), [part() for _ in range(20)]
+    rows = [(i, part() + phrase + rng.choice(ends)) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = byte_repeats.without_repeats(df, frequent=20).collect()
+    assert sorted((tuple(r)[:5] for r in found), key=str) == brute(rows, 50)
+    sizes = [sum(len(k) for k in r["keys"]) for r in groups[-1].groupBy("bucket").agg({"keys": "collect_list"}).toDF("bucket", "keys").collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert byte_repeats.without_repeats(df.limit(0)).count() == 0

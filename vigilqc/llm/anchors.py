@@ -48,29 +48,41 @@ class Windows:
         self.start, self.owner, self.anchor = self.start[chosen], self.owner[chosen], self.anchor[chosen]
 
 
-def anchor_table(chunk: int, blocks, buckets: int) -> pa.Table:
-    """A chunk's distinct anchors, with 1 for those in a single text and 2 for others."""
-    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+def anchor_table(chunk: int, blocks, buckets: int, segments=None) -> pa.Table:
+    """A chunk's distinct anchors: twice the number of different segments, plus 1 if several texts have it.
+
+    ``segments`` gives a hash for each run of windows with one anchor; without it, all count as one.
+    """
+    keys, owners, parts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for number, windows in enumerate(blocks):
         new = np.concatenate([[True], (windows.anchor[1:] != windows.anchor[:-1]) | (windows.owner[1:] != windows.owner[:-1])])[:len(windows.anchor)]
         keys.append(windows.keys()[new])
         owners.append(windows.owner[new] + (number << 32))
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
+        parts.append(segments(windows) if segments else np.zeros(len(keys[-1]), np.uint64))
+    keys, owners, parts = np.concatenate(keys), np.concatenate(owners), np.concatenate(parts)
+    parts = parts[np.lexsort((parts, keys))]
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
     last = np.append(first[1:], len(keys)) - 1 if len(first) else first
-    return exchange.by_bucket(chunk, keys[first], (1 + (owners[first] != owners[last])).astype("u1"), buckets)
+    different = np.concatenate([[True], parts[1:] != parts[:-1]])[:len(parts)]
+    different[first] = True
+    count = np.add.reduceat(different.astype(np.int64), first) if len(first) else first
+    return exchange.by_bucket(chunk, keys[first], (2 * np.minimum(count, 32767) + (owners[first] != owners[last])).astype("<u2"), buckets)
+
 
+def shared_anchors(sent: DataFrame, frequent: int = 1 << 62) -> DataFrame:
+    """Answers each chunk with those of its anchors that occur in several texts.
 
-def shared_anchors(sent: DataFrame) -> DataFrame:
-    """Answers each chunk with those of its anchors that occur in several texts."""
+    The answer is 2 for anchors with more than ``frequent`` segments, 1 for others.
+    """
 
     def several(group: np.ndarray, _: np.ndarray, counts: np.ndarray):
-        often = np.flatnonzero(np.bincount(group, weights=counts)[group] > 1)
-        return often, np.ones(len(often), "u1")
+        often = np.flatnonzero((np.bincount(group) + np.bincount(group, weights=counts & 1))[group] > 1)
+        segments = np.bincount(group, weights=counts >> 1)[group[often]]
+        return often, (1 + (segments > frequent)).astype("u1")
 
-    return exchange.answered(sent, "u1", several)
+    return exchange.answered(sent, "<u2", several)
 
 
 def keep_shared(windows: Windows, known: np.ndarray, buckets: int) -> None:

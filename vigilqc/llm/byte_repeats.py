@@ -5,6 +5,9 @@ segments whose anchor other documents share go to the exchange, once per chunk,
 there by anchor. Where all segments of an anchor are equal, their first document is known.
 Otherwise the segments' suffixes are sorted; neighbours that agree in 50 bytes are one
 string, and each string gets the smallest doc_id of the segments that hold it.
+
+Where an anchor has very many different segments, each of their strings travels by itself and
+meets its equals by its own hash, so the strings around one phrase are spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from vigilqc.llm.hashing import BYTE_CODES, PrefixHash, in_blocks, mixed, text_b
 from vigilqc.llm.storage import corpus_table
 from vigilqc.llm.suffixes import Suffixes
 
-FIRST = np.dtype([("segment", "<u8"), ("doc", "<i8"), ("at", "u1"), ("count", "u1")])
+FIRST = np.dtype([("segment", "<u8"), ("doc", "<i8"), ("at", "u1"), ("count", "u1"), ("alone", "u1")])
 SORTED = 16384
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -35,39 +38,45 @@ def _windows(table: pa.Table, length: int, gram: int) -> Iterator[tuple[np.ndarr
         yield data, offsets, np.array([i or 0 for i in own], np.int64), anchors.Windows(BYTE_CODES[data], offsets, named, length, gram)
 
 
-def _segments(windows: anchors.Windows, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of each segment, and a hash of its bytes and its anchor's place."""
+def _segments(windows: anchors.Windows, length: int, alone: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each segment, and a hash of its bytes and its anchor's place.
+
+    Windows marked in ``alone`` are segments of their own.
+    """
     start, owner, anchor = windows.start, windows.owner, windows.anchor
-    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])[:len(start)]
+    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])[:len(start)] | alone
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1 if len(first) else first
     lead = (anchor[first] - start[first]).astype(np.uint64)
     return first, last, mixed(windows.hash.run(start[first], start[last] + length) + lead * STEP)
 
 
-def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25, frequent: int = SORTED) -> DataFrame:
     """Every row of ``documents`` (doc_id, text) with what is left of its UTF-8 bytes.
 
     A byte goes when a string of ``length`` bytes around it also starts in a document with
     a smaller doc_id. Columns: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes),
     kept_sha256, spans (start and end byte of each run). Null texts are empty. Rows without
-    a doc_id keep all bytes and take nothing from others.
+    a doc_id keep all bytes and take nothing from others. The strings of anchors with more
+    than ``frequent`` segments are spread over tasks.
     """
     chunks, total = exchange.dealt(documents, 4 << 20)
     buckets = exchange.bucket_count(total)
     widest = 2 * length - gram
-    sent_kind = np.dtype([("doc", "<i8"), ("many", "u1"), ("lead", "u1"), ("size", "u1"), ("bytes", "u1", (widest,))])
+    sent_kind = np.dtype([("doc", "<i8"), ("many", "u1"), ("alone", "u1"), ("lead", "u1"), ("size", "u1"), ("bytes", "u1", (widest,))])
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        return anchors.anchor_table(table["chunk"][0].as_py(), (w[-1] for w in _windows(table, length, gram)), buckets)
+        return anchors.anchor_table(table["chunk"][0].as_py(), (w[-1] for w in _windows(table, length, gram)), buckets,
+                                    lambda windows: _segments(windows, length)[2])
 
     def send_segments(table: pa.Table, known: pa.Table) -> pa.Table:
         keys, hashes, facts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, sent_kind)]
         if len(table) and len(known):
-            shared, _ = exchange.known_keys(known, "u1")
+            shared, level = exchange.known_keys(known, "u1")
             for data, _, ids, windows in _windows(table, length, gram):
                 anchors.keep_shared(windows, shared, buckets)
-                first, last, segment = _segments(windows, length)
+                alone = exchange.looked_up(exchange.short(windows.keys(), buckets), shared, level, 0) > 1
+                first, last, segment = _segments(windows, length, alone)
                 order = np.lexsort((ids[windows.owner[first]], segment))
                 s, d = segment[order], ids[windows.owner[first]][order]
                 new = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]])[:len(s)])
@@ -79,7 +88,8 @@ def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25) -> D
                 out["lead"], out["size"] = windows.anchor[first[chosen]] - begin, end - begin
                 place = begin[:, None] + np.arange(widest)
                 out["bytes"] = np.where(place < end[:, None], data[np.minimum(place, len(data) - 1)], 0) if len(new) else 0
-                keys.append(windows.keys()[first[chosen]])
+                out["alone"] = alone[first[chosen]]
+                keys.append(np.where(out["alone"] > 0, s[new], windows.keys()[first[chosen]]))
                 hashes.append(s[new])
                 facts.append(out)
         keys, hashes, facts = map(np.concatenate, (keys, hashes, facts))
@@ -118,14 +128,19 @@ def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25) -> D
             window = np.repeat(first[listed], size) + at
             own = ids[windows.owner[window]]
             source = exchange.looked_up(np.repeat(segment[listed], size) + at.astype(np.uint64) * STEP, strings, docs, np.iinfo(np.int64).max)
-            rows += _left(data, offsets, windows.start[window[source < own]], length)
+            gone = window[source < own]
+            if told["alone"].any():
+                each, _, string = _segments(windows, length, True)
+                source = exchange.looked_up(string, strings, docs, np.iinfo(np.int64).max)
+                gone = np.concatenate([gone, each[source < ids[windows.owner[each]]]])
+            rows += _left(data, offsets, windows.start[gone], length)
         span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string(), span))]
         return pa.table([table["doc_id"].combine_chunks() if len(table) else pa.array([], pa.int64()), *columns],
                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     by_chunk = chunks.groupBy("chunk")
-    shared = anchors.shared_anchors(by_chunk.applyInArrow(send_anchors, exchange.SENT))
+    shared = anchors.shared_anchors(by_chunk.applyInArrow(send_anchors, exchange.SENT), frequent)
     segments = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(send_segments, exchange.SENT)
     answers = exchange.answered(segments, sent_kind, first_documents)
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
@@ -171,6 +186,7 @@ def _first_documents(group: np.ndarray, facts: np.ndarray, length: int) -> tuple
     starts, counts = starts[useful[starts]], counts[useful[starts]]
     told = np.zeros(len(starts), FIRST)
     told["segment"], told["doc"], told["at"], told["count"] = segment[head][part[starts]], source[starts], at[starts], counts
+    told["alone"] = facts["alone"][head][part[starts]]
 
     class_of = np.cumsum(new) - 1
     from_run = np.searchsorted(part[starts], np.arange(len(head) + 1))
