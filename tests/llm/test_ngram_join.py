@@ -78,3 +78,11 @@ def test_no_rows_and_rows_without_id(spark):
     df = spark.createDataFrame([(None, "a b c"), (5, "a b c"), (5, "a b c")], "doc_id long, text string")
     assert ngram_join.near_duplicates(df.limit(0)).count() == 0
     assert sorted(ngram_join.near_duplicates(df).collect(), key=str) == [(5, 1, 5), (5, 1, 5), (None, 1, None)]
+
+
+@pytest.mark.parametrize("copies", [65_536, 65_537])
+def test_very_many_equal_texts_are_one_component(spark, copies):
+    df = spark.range(copies).selectExpr("id AS doc_id", "'the same few words again and again' AS text")
+    found = ngram_join.near_duplicates(df).groupBy("component_id").count().collect()
+    assert [tuple(r) for r in found] == [(0, copies)]
+    assert [r["doc_id"] for r in ngram_join.one_of_each_component(spark, df, "").collect()] == [0]

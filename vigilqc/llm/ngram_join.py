@@ -66,10 +66,11 @@ def document_sets(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     def send(table: pa.Table) -> pa.Table:
         sets = shingle_sets(table["text"], size)
         keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        return exchange.by_bucket(table["chunk"][0].as_py(), keys, counts.astype("<u2"), buckets)
+        # Only the order by rarity needs the counts, so a large one may stop at what fits.
+        return exchange.by_bucket(table["chunk"][0].as_py(), keys, np.minimum(counts, 2**16 - 1).astype("<u2"), buckets)
 
     def frequency(group: np.ndarray, _: np.ndarray, counts: np.ndarray):
-        total = np.bincount(group, weights=counts)[group].astype("<u4")
+        total = np.minimum(np.bincount(group, weights=counts), 2**32 - 1)[group].astype("<u4")
         often = np.flatnonzero(total > 1)
         return often, total[often]
 
