@@ -28,9 +28,9 @@ def test_ids_and_texts_equal_the_librarys(spark, library, cut):
     merges = pair_merges.PairMerges(pair_merges.tokenizer_file())
     keep, pair_merges.SLICE = pair_merges.SLICE, cut
     try:
-        for text in texts():
+        for text, found in zip(texts(), merges.encode(texts()), strict=True):
             ids = library.encode(text, add_special_tokens=False).ids
-            assert merges.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+            assert found == b"".join(i.to_bytes(4, "little") for i in ids)
     finally:
         pair_merges.SLICE = keep
 

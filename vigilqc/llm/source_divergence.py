@@ -29,7 +29,7 @@ from vigilqc.llm.storage import corpus_table, written
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 SHARE = 1_000_000_000
-HELD_TERMS, SLICE = 200_000, 1 << 20
+HELD_TERMS, SLICE = 600_000, 1 << 20
 #: Sources and terms that one task multiplies, and the rows of one product times its sources.
 BLOCK_SOURCES, BLOCK_TERMS, PRODUCT = 32, 4096, 2048
 
@@ -53,15 +53,18 @@ def term_counts(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = defaultdict(lambda: (Counter(), Counter()))
+        held = 0
 
-        def rows() -> pa.RecordBatch:
-            flat = [(*group, term, n, docs[term]) for group, (total, docs) in counts.items() for term, n in total.items()]
-            kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in flat], k) for i, k in enumerate(kinds)], ["lang", "source", "term", "n", "docs"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (total, docs) in counts.items():
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(lang, len(total)), pa.repeat(source, len(total)), pa.array(total, pa.binary()), pa.array(total.values(), pa.int64()),
+                    pa.array(map(docs.__getitem__, total), pa.int64())], ["lang", "source", "term", "n", "docs"])
 
         for batch in batches:
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"], strict=True):
                 total, docs = counts[lang, source]
+                held -= len(total)
                 seen = {b""}
                 for part in _slices(text.as_py().translate(LOWER)):
                     terms = TERM.findall(part)
@@ -69,10 +72,12 @@ def term_counts(documents: DataFrame) -> DataFrame:
                     seen.update(terms)
                 total[b""] += 1
                 docs.update(seen)
-                if sum(len(t) for t, _ in counts.values()) > HELD_TERMS:
-                    yield rows()
+                held += len(total)
+                if held > HELD_TERMS:
+                    yield from rows()
                     counts.clear()
-        yield rows()
+                    held = 0
+        yield from rows()
 
     clean = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found = clean.mapInArrow(count, "lang string, source string, term binary, n long, docs long")

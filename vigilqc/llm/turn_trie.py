@@ -114,10 +114,12 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame) -> TurnTrie:
     endings = conversations.select("conv_id").join(levels[-1].select("conv_id", "name"), "conv_id", "left").select(
         F.coalesce("name", F.lit(b"")).alias("ending"), "conv_id")
     whole = written(endings.groupBy("ending").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv")), "conversations")
-    first = whole.agg(F.min("conv").alias("conv_id"), F.sum("n").alias("n_convs"), F.max(F.when(F.length("ending") == 0, F.col("ending"))).alias("ending"))
+    silent = F.max(F.when(F.length("ending") == 0, F.col("ending"))).alias("ending")
+    first = whole.agg(F.min("conv").alias("conv_id"), F.sum("n").alias("n_convs"), silent)
+    least = F.lit(first.first()["conv_id"]).cast("long")
     sizes = levels[-1].select(F.col("conv_id").alias("conv"), "size")
-    sequences = [whole.join(sizes, "conv").crossJoin(F.broadcast(first.select(F.col("conv_id").alias("root")))).select(
-        "root", F.lit(0).cast("long").alias("depth"), "size", "n", "conv", "ending")]
+    sequences = [whole.join(sizes, "conv").select(
+        least.alias("root"), F.lit(0).cast("long").alias("depth"), "size", "n", "conv", "ending")]
     for k in range(top, 0, -1):
         sequences.insert(0, written(_cut(sequences[0], levels[k], k), "turn-sequences"))
 
