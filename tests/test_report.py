@@ -27,15 +27,14 @@ def test_default_paths_match_sql(spark, sf01):
 def test_sections_hold_what_they_count(spark, sf01):
     rows = {r.section: r for r in report_jobs.qc_report_run(spark, sf01, "VESTRAL", "prod").collect()}
     root = storage_root(spark)
-    for name, row in rows.items():
-        written = rep.read_section(spark, f"{root}/{row.report_path}/{name}")
-        assert written.count() == row.row_count
-    details = rep.read_section(spark, f"{root}/{rows['details'].report_path}/details")
+    written = rep.read_report(spark, root, rows["details"].report_path)
+    assert {n: df.count() for n, df in written.items()} == {n: r.row_count for n, r in rows.items()}
+    details = written["details"]
     assert details.columns == ["patient_id", "case_id", "qc_rule_no", "qc_rule", "drug_code",
                                "ship_date", "case_status", "payer_name", "dispense_qty"]
     again = {r.section: r.row_count for r in report_jobs.qc_report_run(spark, sf01, "VESTRAL", "prod").collect()}
     assert again == {k: v.row_count for k, v in rows.items()}
-    files = glob.glob(f"{root.replace('file:', '')}/{rows['counts'].report_path}/counts/*.csv")
+    files = glob.glob(f"{root.replace('file:', '')}/{rows['counts'].report_path}/runs/*/counts/*.csv")
     assert len(files) >= 1
 
 
@@ -61,28 +60,57 @@ def test_publish_requires_manifest_and_skips_self_copy(spark, sf01, scratch_dir)
     rows = report_jobs.qc_report_outbound_publish(spark, sf01, "dev").collect()
     copied = {r.vendor_id: r.copied for r in rows}
     assert copied["PALLUXRX"] is False and copied["VESTRAL"] is True
+    assert not any("{batch_id}" in r.outbound_path for r in rows)
+    for r in rows:
+        assert rep.read_report(spark, storage_root(spark), r.outbound_path)[r.section].count() == r.row_count
     again = {(r.vendor_id, r.section): r.row_count for r in
              report_jobs.qc_report_outbound_publish(spark, sf01, "dev").collect()}
     assert again == {(r.vendor_id, r.section): r.row_count for r in rows}
     assert rep.publish_report(spark, "file:" + scratch_dir, "no/such/report", "out/x", True) is None
 
 
-def test_failed_rerun_leaves_an_incomplete_report(spark, sf001, scratch_dir, monkeypatch):
-    from vigilqc.operators import report
-    cfg = type("Config", (), {"sheet_names": lambda self: dict.fromkeys(report.SECTIONS, "s")})()
-    sections = dict.fromkeys(report.SECTIONS, spark.createDataFrame([(i % 3, "x") for i in range(60)], "qc_rule_no int, note string"))
-    report.write_report(spark, sections, cfg, scratch_dir, "r")
-    assert report.read_manifest(spark, scratch_dir, "r") is not None
+def _sections(spark, value):
+    return dict.fromkeys(rep.SECTIONS, spark.createDataFrame([(i % 3, value) for i in range(60)], "qc_rule_no int, note string"))
 
-    def broken(*_):
-        raise OSError("made up for the test")
 
-    monkeypatch.setattr(report, "write_section", broken)
-    try:
-        report.write_report(spark, sections, cfg, scratch_dir, "r")
-    except OSError:
-        pass
-    assert report.read_manifest(spark, scratch_dir, "r") is None
+CONFIG = type("Config", (), {"sheet_names": lambda self: dict.fromkeys(rep.SECTIONS, "s")})()
+
+
+def _notes(spark, root, path):
+    return {r.note for df in rep.read_report(spark, root, path).values() for r in df.collect()}
+
+
+def test_failed_rerun_leaves_the_report_before_it(spark, scratch_dir, monkeypatch):
+    rep.write_report(spark, _sections(spark, "first"), CONFIG, scratch_dir, "r")
+    whole, calls = rep.write_section, []
+
+    def broken(df, uri):
+        calls.append(uri)
+        if uri.endswith("counts"):
+            raise OSError("made up for the test")
+        return whole(df, uri)
+
+    monkeypatch.setattr(rep, "write_section", broken)
+    with pytest.raises(OSError):
+        rep.write_report(spark, _sections(spark, "second"), CONFIG, scratch_dir, "r")
+    assert calls and _notes(spark, scratch_dir, "r") == {"first"}
+
+
+def test_the_run_that_began_last_is_the_report(spark, scratch_dir):
+    early, late = rep.new_run(), rep.new_run()
+    for run, note in ((late, "late"), (early, "early")):
+        rep.write_report(spark, _sections(spark, note), CONFIG, scratch_dir, "r", run)
+        rep.publish_report(spark, scratch_dir, "r", "out", True, run)
+    assert _notes(spark, scratch_dir, "r") == _notes(spark, scratch_dir, "out") == {"late"}
+    rep.publish_report(spark, scratch_dir, "r", "out", True)
+    assert _notes(spark, scratch_dir, "out") == {"late"}
+
+
+def test_two_jobs_at_once_both_succeed(spark, sf001):
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(2) as pool:
+        a, b = pool.map(lambda _: report_jobs.qc_report_all_vendors(spark, sf001, "qa").collect(), range(2))
+    assert sorted(a) == sorted(b) and a
 
 
 def test_sections_with_computed_columns_sort(spark):

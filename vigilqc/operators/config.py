@@ -60,12 +60,13 @@ class ReportConfig:
         """Bucket-qualified report path: ``qc_bucket/csv_file_path`` with the batch."""
         return f"{self.qc_bucket}/{self.report_key(batch_id)}"
 
-    def outbound_path(self) -> str:
-        return f"{self.qc_bucket}/{self.qc_outbound_path}"
+    def outbound_path(self, batch_id: str) -> str:
+        """Bucket-qualified outbound path with the batch."""
+        return f"{self.qc_bucket}/{self.qc_outbound_path.replace('{batch_id}', str(batch_id))}"
 
     def outbound_is_report(self, batch_id: str) -> bool:
         """True when the outbound path, after substitution, is the report itself."""
-        return self.qc_outbound_path.replace("{batch_id}", str(batch_id)) == self.report_key(batch_id)
+        return self.outbound_path(batch_id) == self.report_path(batch_id)
 
     def base_file_name(self) -> str:
         return self.file_name if self.file_name is not None else DEFAULT_BASE_PREFIX + self.vendor_id

@@ -3,28 +3,31 @@
 Sections (formerly workbook sheets) are ``details`` (distinct failed rows over the
 configured columns, ordered by rule number), ``counts`` (failed rows per rule number
 and text) and ``newly_flagged`` (cases in the latest run absent from the previous run).
-Each is written as a CSV directory with a header row and no index column. A manifest,
-written after all three sections, marks the report complete; publishing requires it.
+Each is written as a CSV directory with a header row and no index column.
 
-Writes replace what a rerun of the same batch wrote before, so reports never
-accumulate. Paths are ``storage_root/<report path>`` where the report path starts with
-the configured bucket; with a storage root of ``s3a:/`` that is ``s3a://bucket/key``.
+Every run writes to a folder of its own, ``<report path>/runs/<run>``, and then adds a
+manifest that names it. A report is the complete run that began last, so reruns replace
+it, runs at the same time don't disturb each other, and one that fails leaves the report
+before it readable. Superseded folders stay until the storage's own retention removes them.
+
+Paths are ``storage_root/<report path>`` where the report path starts with the
+configured bucket; with a storage root of ``s3a:/`` that is ``s3a://bucket/key``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
+import time
 import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from vigilqc.operators.config import ReportConfig, require_valid
 from vigilqc.operators.qc import qc_exception_details, qc_rule_counts, vendor_rows
 from vigilqc.operators.runs import newly_flagged_cases
+from vigilqc.session import path_exists
 
 SECTIONS = ("details", "counts", "newly_flagged")
 MANIFEST_DIR = "manifest"
@@ -34,6 +37,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 MANIFEST_SCHEMA = T.StructType([
+    T.StructField("run", T.StringType()),
     T.StructField("section", T.StringType()),
     T.StructField("sheet_name", T.StringType()),
     T.StructField("report_path", T.StringType()),
@@ -46,6 +50,7 @@ class ReportResult:
     """What a report run wrote: its sections, where, and where it was published."""
     vendor_id: str
     report_path: str
+    run: str
     bucket: str
     outbound_path: str | None
     sections: list[tuple[str, str, int]] = field(default_factory=list)
@@ -63,18 +68,22 @@ def report_sections(spark: SparkSession, qc: DataFrame, history: DataFrame,
     }
 
 
+def new_run() -> str:
+    """A name for a run that begins now; names are in the order of their beginning."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def _uri(storage_root: str, path: str) -> str:
     return f"{storage_root.rstrip('/')}/{path.lstrip('/')}"
 
 
 def write_section(df: DataFrame, uri: str) -> int:
-    """Write one section (replacing an earlier one) and return how many rows it holds.
+    """Write one section and return how many rows it holds.
 
     The count is observed while writing, so no second pass over the data is needed.
     """
     obs = Observation(f"section_rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-        .options(**CSV_OPTIONS).csv(uri)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**CSV_OPTIONS).csv(uri)
     return int(obs.get["rows"])
 
 
@@ -90,28 +99,21 @@ def read_section(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(uri)
 
 
-def write_report(spark: SparkSession, sections: dict[str, DataFrame], cfg: ReportConfig,
-                 storage_root: str, report_path: str) -> list[tuple[str, str, int]]:
-    """Write the sections, then the manifest that marks the report complete.
-
-    An earlier run's manifest is emptied first, so a rerun that fails halfway leaves an
-    incomplete report.
-    """
-    _empty_manifest(spark, storage_root, report_path)
-    sheet_names = cfg.sheet_names()
+def _write_run(spark: SparkSession, sections: dict[str, DataFrame], sheet_names: dict[str, str],
+               storage_root: str, path: str, run: str) -> list[tuple[str, str, int]]:
+    """Write the sections to the run's own folder, then the manifest that completes it."""
     counts = _in_parallel(lambda name: write_section(
-        sections[name], _uri(storage_root, f"{report_path}/{name}")), SECTIONS)
+        sections[name], _uri(storage_root, f"{path}/runs/{run}/{name}")), SECTIONS)
     written = [(name, sheet_names[name], n) for name, n in zip(SECTIONS, counts)]
-    manifest = spark.createDataFrame(
-        [(n, s, report_path, c) for n, s, c in written], MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").json(
-        _uri(storage_root, f"{report_path}/{MANIFEST_DIR}"))
+    manifest = spark.createDataFrame([(run, n, s, path, c) for n, s, c in written], MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.json(_uri(storage_root, f"{path}/{MANIFEST_DIR}/{run}"))
     return written
 
 
-def _empty_manifest(spark: SparkSession, storage_root: str, report_path: str) -> None:
-    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").json(
-        _uri(storage_root, f"{report_path}/{MANIFEST_DIR}"))
+def write_report(spark: SparkSession, sections: dict[str, DataFrame], cfg: ReportConfig,
+                 storage_root: str, report_path: str, run: str | None = None) -> list[tuple[str, str, int]]:
+    """Write the three sections as a run of the report; readers see it once it is complete."""
+    return _write_run(spark, sections, cfg.sheet_names(), storage_root, report_path, run or new_run())
 
 
 def _by_rule(section: DataFrame) -> DataFrame:
@@ -121,62 +123,58 @@ def _by_rule(section: DataFrame) -> DataFrame:
     return section.orderBy(F.col("qc_rule_no").cast("int").asc_nulls_first())
 
 
-def read_manifest(spark: SparkSession, storage_root: str, report_path: str) -> DataFrame | None:
-    """The manifest of a complete report, or None when the report is incomplete."""
-    try:
-        df = spark.read.schema(MANIFEST_SCHEMA).json(
-            _uri(storage_root, f"{report_path}/{MANIFEST_DIR}"))
-        if df.isEmpty():
-            return None
-        return df
-    except AnalysisException:
-        return None
+def read_manifest(spark: SparkSession, storage_root: str, report_path: str, run: str | None = None) -> list[Row]:
+    """The sections of the latest complete run, or of ``run``; empty when there is none."""
+    pattern = _uri(storage_root, f"{report_path}/{MANIFEST_DIR}/{run or '*'}/part-*")
+    if not path_exists(spark, pattern):
+        return []
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(pattern).collect()
+    latest = max((r.run for r in rows), default=None)
+    return [r for r in rows if r.run == latest]
+
+
+def read_report(spark: SparkSession, storage_root: str, report_path: str, run: str | None = None) -> dict[str, DataFrame]:
+    """The sections of a complete report by name, every column as text."""
+    return {r.section: read_section(spark, _uri(storage_root, f"{report_path}/runs/{r.run}/{r.section}"))
+            for r in read_manifest(spark, storage_root, report_path, run)}
 
 
-def publish_report(spark: SparkSession, storage_root: str, report_path: str,
-                   outbound_path: str, copy: bool) -> list[tuple[str, int]] | None:
-    """Copy a complete report's sections to ``outbound_path``, replacing an older copy.
+def publish_report(spark: SparkSession, storage_root: str, report_path: str, outbound_path: str,
+                   copy: bool, run: str | None = None) -> list[tuple[str, int]] | None:
+    """Copy a complete report (``run``, or the latest) to ``outbound_path``, replacing an older copy.
 
-    Returns (section, rows written to the outbound location), or None when the report
-    lacks its manifest. With ``copy=False`` (outbound is the report itself) nothing is
-    written and the manifest's counts are returned.
+    Returns (section, rows written to the outbound location), or None when no run is
+    complete. With ``copy=False`` (outbound is the report itself) nothing is written and the
+    manifest's counts are returned. A copy of a run never hides that of a later run.
     """
-    manifest = read_manifest(spark, storage_root, report_path)
-    if manifest is None:
+    manifest = read_manifest(spark, storage_root, report_path, run)
+    if not manifest:
         return None
-    counts = {r.section: r.row_count for r in manifest.collect()}
-    if copy:
-        _empty_manifest(spark, storage_root, outbound_path)
-        copied = _in_parallel(lambda name: write_section(
-            _by_rule(read_section(spark, _uri(storage_root, f"{report_path}/{name}"))),
-            _uri(storage_root, f"{outbound_path}/{name}")), SECTIONS)
-        counts.update(zip(SECTIONS, copied))
-    out = [(name, counts[name]) for name in SECTIONS]
-    if copy:
-        manifest.coalesce(1).write.mode("overwrite").json(
-            _uri(storage_root, f"{outbound_path}/{MANIFEST_DIR}"))
-    return out
+    if not copy:
+        return [(r.section, r.row_count) for r in manifest]
+    sections = {n: _by_rule(df) for n, df in read_report(spark, storage_root, report_path, manifest[0].run).items()}
+    written = _write_run(spark, sections, {r.section: r.sheet_name for r in manifest}, storage_root, outbound_path,
+                         f"{manifest[0].run}.{new_run()}")
+    return [(name, count) for name, _, count in written]
 
 
 def run_report(spark: SparkSession, qc: DataFrame, history: DataFrame, cfg: ReportConfig,
                batch_id: str, storage_root: str, default_paths: bool = False,
-               publish: bool = True) -> ReportResult:
+               publish: bool = True, run: str | None = None) -> ReportResult:
     """Build, write and publish one vendor's report for one batch.
 
     ``default_paths`` switches to ``qc_reports/{env}/{base}_{batch_id}`` with no separate
     outbound copy. The result names the outbound path and the bucket actually written.
     """
+    run = run or new_run()
     sections = report_sections(spark, qc, history, cfg)
     report_path = cfg.default_report_path(batch_id) if default_paths else cfg.report_path(batch_id)
-    written = write_report(spark, sections, cfg, storage_root, report_path)
-    outbound = None
+    written = write_report(spark, sections, cfg, storage_root, report_path, run)
+    outbound = report_path if default_paths else None
     if publish and not default_paths:
-        copy = not cfg.outbound_is_report(batch_id)
-        outbound = cfg.outbound_path() if copy else report_path
-        publish_report(spark, storage_root, report_path, outbound, copy)
-    elif default_paths:
-        outbound = report_path
-    return ReportResult(cfg.vendor_id, report_path, cfg.qc_bucket, outbound, written)
+        outbound = cfg.outbound_path(batch_id)
+        publish_report(spark, storage_root, report_path, outbound, not cfg.outbound_is_report(batch_id), run)
+    return ReportResult(cfg.vendor_id, report_path, run, cfg.qc_bucket, outbound, written)
 
 
 def _report_sql(vendor: str, sheets: tuple[str, str, str], path: str, select_list: str) -> str:

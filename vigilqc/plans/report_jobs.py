@@ -7,6 +7,8 @@ Each job returns one row per written section.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,15 +35,10 @@ PUBLISH_SCHEMA = T.StructType([
 ])
 
 
-def _inputs(spark: SparkSession, tables_dir: str, cfg: cfgops.ReportConfig):
-    return (tables.read_table(spark, tables_dir, cfg.qc_table),
-            tables.flagged_case_hist(spark, tables_dir))
-
-
 def build_report(spark: SparkSession, tables_dir: str, cfg: cfgops.ReportConfig, batch_id: str,
                  default_paths: bool = False, publish: bool = True) -> rep.ReportResult:
-    qc, history = _inputs(spark, tables_dir, cfg)
-    return rep.run_report(spark, qc, history, cfg, batch_id, storage_root(spark),
+    return rep.run_report(spark, tables.read_table(spark, tables_dir, cfg.qc_table),
+                          tables.flagged_case_hist(spark, tables_dir), cfg, batch_id, storage_root(spark),
                           default_paths=default_paths, publish=publish)
 
 
@@ -65,24 +62,26 @@ def qc_report_default_paths(spark: SparkSession, tables_dir: str, vendor: str =
     return spark.createDataFrame(_section_rows(result), SECTION_SCHEMA)
 
 
-def run_all_vendors(spark: SparkSession, tables_dir: str, env: str, batch_id: str,
-                    publish: bool = True) -> list[rep.ReportResult]:
-    """Reports for every vendor configured in ``env``; invalid configs are skipped.
+def reports_of(spark: SparkSession, configs: list[cfgops.ReportConfig], table: Callable[[str], DataFrame],
+               history: DataFrame, batch_id: str, publish: bool = True, run: str | None = None) -> list[rep.ReportResult]:
+    """A report for each config, over the QC table that ``table`` gives for its name.
 
-    Every config is validated before any report is written.
+    Every config is checked before any report is written; invalid ones are skipped.
     """
-    conf = tables.qc_report_conf(spark, tables_dir)
-    configs = cfgops.configs_for_env(conf, env)
-    valid = []
-    for cfg in configs:
-        qc = tables.read_table(spark, tables_dir, cfg.qc_table)
-        if cfgops.select_list_has_rule_no(spark, qc, cfg.qc_columns):
-            valid.append(cfg)
-    return _each_vendor(lambda cfg: build_report(spark, tables_dir, cfg, batch_id, publish=publish),
-                        valid)
+    valid = [c for c in configs if cfgops.select_list_has_rule_no(spark, table(c.qc_table), c.qc_columns)]
+    return each_vendor(lambda cfg: rep.run_report(spark, table(cfg.qc_table), history, cfg, batch_id, storage_root(spark),
+                                                  publish=publish, run=run), valid)
+
+
+def run_all_vendors(spark: SparkSession, tables_dir: str, env: str, batch_id: str,
+                    publish: bool = True) -> list[rep.ReportResult]:
+    """Reports for every vendor configured in ``env``."""
+    configs = cfgops.configs_for_env(tables.qc_report_conf(spark, tables_dir), env)
+    return reports_of(spark, configs, lambda name: tables.read_table(spark, tables_dir, name),
+                      tables.flagged_case_hist(spark, tables_dir), batch_id, publish)
 
 
-def _each_vendor(fn, configs: list, parallel: int = 4) -> list:
+def each_vendor(fn, configs: list, parallel: int = 4) -> list:
     """Run ``fn`` for every vendor config; vendors' Spark jobs are submitted concurrently.
 
     Each vendor's report is a handful of small jobs, so submitting several vendors at
@@ -111,11 +110,11 @@ def publish_all(spark: SparkSession, tables_dir: str, env: str, batch_id: str) -
     def publish(cfg):
         copy = not cfg.outbound_is_report(batch_id)
         report_path = cfg.report_path(batch_id)
-        target = cfg.outbound_path() if copy else report_path
-        published = rep.publish_report(spark, root, report_path, target, copy) or []
-        return [(cfg.vendor_id, name, cfg.outbound_path(), copy, count) for name, count in published]
+        outbound = cfg.outbound_path(batch_id)
+        published = rep.publish_report(spark, root, report_path, outbound, copy) or []
+        return [(cfg.vendor_id, name, outbound, copy, count) for name, count in published]
 
-    return [row for rows in _each_vendor(publish, cfgops.configs_for_env(conf, env)) for row in rows]
+    return [row for rows in each_vendor(publish, cfgops.configs_for_env(conf, env)) for row in rows]
 
 
 def qc_report_outbound_publish(spark: SparkSession, tables_dir: str, env: str = "dev",
