@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -85,7 +87,6 @@ def test_csv_stream_equals_batch(spark, scratch_dir):
 
 @pytest.mark.parametrize("lateness", [0])
 def test_weekly_counts_window_starts_monday(spark, lateness):
-    import datetime as dt
     rows = [(1, "V", 5, dt.datetime(2024, 1, 7, 23, 0), dt.datetime(2024, 1, 7, 23, 30, tzinfo=dt.timezone.utc)),
             (2, "V", 5, dt.datetime(2024, 1, 8, 0, 0), dt.datetime(2024, 1, 8, 0, 0, tzinfo=dt.timezone.utc))]
     df = spark.createDataFrame(rows, "record_id long, vendor_id string, qc_rule_no int, "
@@ -95,24 +96,74 @@ def test_weekly_counts_window_starts_monday(spark, lateness):
     assert starts == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8)]
 
 
-def test_newly_flagged_stream_equals_backfill(spark, scratch_dir):
-    from vigilqc.operators import runs
-    from vigilqc.streaming import flagged_stream
+@pytest.fixture()
+def shuffled_deliveries(spark, scratch_dir):
+    """Starts a stream over two months of flagged cases, whose rows come in random order, in two goes."""
     src = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "flagged_case_hist.parquet"))
-    src = src.filter(pa.compute.is_valid(src["process_datetime"]))
+    src = src.filter(pa.compute.fill_null(pa.compute.greater(src["process_datetime"], dt.datetime(2025, 11, 1)), True))
+    src = src.append_column("place", pa.array(random.Random(4).sample(range(len(src)), len(src))))
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     schema = table(spark, "flagged_case_hist").schema
-    base = os.path.join(scratch_dir, "state")
-    deliver(src, landing, range(0, 4), 8, "process_datetime")
-    flagged_stream.start_newly_flagged(
-        qc_streams.parquet_stream(spark, landing, schema, files_per_batch=1), base).awaitTermination()
-    deliver(src, landing, range(4, 8), 8, "process_datetime")
-    flagged_stream.start_newly_flagged(
-        qc_streams.parquet_stream(spark, landing, schema, files_per_batch=2), base).awaitTermination()
-    flagged_stream.finish(spark, base)
-    got = flagged_stream.emitted(spark, base)
-    assert spark_rows(got) == spark_rows(runs.newly_flagged_backfill(table(spark, "flagged_case_hist")))
+
+    def run(start):
+        for part in (range(0, 3), range(3, 5)):
+            deliver(src, landing, part, 5, "place")
+            start(qc_streams.parquet_stream(spark, landing, schema, files_per_batch=1), scratch_dir + "/state").awaitTermination()
+        return scratch_dir + "/state"
+
+    return run
+
+
+def recent_flags(spark):
+    return table(spark, "flagged_case_hist").where("process_datetime IS NULL OR process_datetime > TIMESTAMP_NTZ'2025-11-01'")
+
+
+def test_newly_flagged_stream_equals_backfill_in_any_order(spark, shuffled_deliveries):
+    from vigilqc.operators import runs
+    from vigilqc.streaming import flagged_stream
+    base = shuffled_deliveries(flagged_stream.start_newly_flagged)
+    expected = spark_rows(runs.newly_flagged_backfill(recent_flags(spark)))
+    assert spark_rows(flagged_stream.newly_flagged(spark, base)) == expected
+    # A micro-batch that is repeated after a stop changes nothing.
+    flagged_stream.compare_changed_runs(spark, base, 4)
+    assert spark_rows(flagged_stream.newly_flagged(spark, base)) == expected
+
+
+def test_store_merges_files_and_keeps_each_row_once(spark, shuffled_deliveries):
+    from vigilqc.streaming import history_store as store
+    rows = recent_flags(spark)
+    expected = spark_rows(rows)
+    base = shuffled_deliveries(lambda stream, base: store.start_history_store(stream, base, merge_at=3))
+    ledger = store.versions(spark, base)
+    assert ledger.where("merged").select("version").distinct().count() > 1
+    assert spark_rows(store.history(spark, base)) == expected
+    store.add_batch(rows.limit(5), base, 4)
+    store.settle(spark, base)
+    store.settle(spark, base)
+    assert spark_rows(store.history(spark, base)) == expected
+    profile = store.store_profile(spark, base).collect()
+    assert {r.file_count for r in profile} == {1}
+    assert len(profile) == rows.select("vendor_id", "process_datetime").distinct().count()
+    assert sum(r.row_count for r in profile) == rows.count()
+
+
+def test_unfinished_merge_is_not_seen(spark, scratch_dir, monkeypatch):
+    from vigilqc.streaming import history_store as store
+    rows = recent_flags(spark).limit(300).cache()
+    for epoch in range(2):
+        store.add_batch(rows, scratch_dir, epoch, merge_at=9)
+
+    def stopped(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_commit", stopped)
+        with pytest.raises(OSError):
+            store.add_batch(rows, scratch_dir, 2, merge_at=2)
+    assert store.history(spark, scratch_dir).count() == 600
+    store.add_batch(rows, scratch_dir, 2, merge_at=2)
+    assert store.history(spark, scratch_dir).count() == 900
 
 
 def test_jobs_read_tables_of_one_and_of_several_files(spark, sf001, scratch_dir):
@@ -124,7 +175,6 @@ def test_jobs_read_tables_of_one_and_of_several_files(spark, sf001, scratch_dir)
 
 
 def test_late_deliveries_are_kept_and_copies_are_not(spark, scratch_dir):
-    import datetime as dt
     day = dt.datetime(2024, 5, 20, 12, tzinfo=dt.timezone.utc)
     schema = "record_id long, vendor_id string, qc_rule_no int, qc_rule string, loaded_at timestamp"
     newest, late = (1, "V", 5, "r", day), (2, "V", 5, "r", day - dt.timedelta(days=10))
@@ -136,18 +186,3 @@ def test_late_deliveries_are_kept_and_copies_are_not(spark, scratch_dir):
         qc_streams.start_rule_counts(stream, scratch_dir + "/n", scratch_dir + "/ck_n").awaitTermination()
     assert sorted(r.record_id for r in spark.read.parquet(scratch_dir + "/out").collect()) == [1, 2, 3]
     assert [r.record_count for r in spark.read.parquet(scratch_dir + "/n").collect()] == [2]
-
-
-def test_a_finished_stream_resumes_without_repeating_runs(spark, scratch_dir):
-    import datetime as dt
-    from vigilqc.streaming import flagged_stream
-    schema = "vendor_id string, patient_id long, case_id long, qc_rule_no int, process_datetime timestamp_ntz"
-    landing, base = scratch_dir + "/landing", scratch_dir + "/state"
-    for week in (1, 8, 15):
-        spark.createDataFrame([("V", 1, week, 3, dt.datetime(2024, 1, week))], schema).coalesce(1).write.mode(
-            "append").parquet(landing)
-        stream = qc_streams.parquet_stream(spark, landing, spark.read.parquet(landing).schema)
-        flagged_stream.start_newly_flagged(stream, base).awaitTermination()
-        flagged_stream.finish(spark, base)
-        flagged_stream.finish(spark, base)
-    assert sorted(r.case_id for r in flagged_stream.emitted(spark, base).collect()) == [8, 15]

@@ -10,15 +10,15 @@ Three history tables are kept:
 
 Appends are typed DataFrame writes, so rule texts with apostrophes, curly quotes and
 trailing spaces are stored unchanged and no duplicate check is made: a rerun appends
-again. ``replace_partition`` is the rerun-safe alternative: a static-partition
-``INSERT OVERWRITE`` on a partitioned table replaces exactly one vendor's batch (or
-run) and removes it even when the new rows are empty.
+again. ``replace_partition`` is the rerun-safe alternative: it replaces exactly one
+vendor's batch (or run), and removes it even when the new rows are empty.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,27 +46,38 @@ FLAGGED_HISTORY_SCHEMA = T.StructType([
 ])
 
 
+def batch_count_rows(counts: DataFrame, batch_id: str, vendor: str) -> DataFrame:
+    """Rule counts as rows of the rule count history."""
+    return counts.select(F.lit(batch_id).alias("batch_id"), F.lit(vendor).alias("vendor_name"),
+                         "qc_rule_no", "qc_rule", F.col("record_count").alias("count"))
+
+
+def weekly_count_rows(counts: DataFrame, vendor: str, as_of: _dt.date) -> DataFrame:
+    """Rule counts as weekly exception rows; the rule text is dropped, not regrouped."""
+    return counts.select(F.lit(long_date_label_of(as_of)).alias("week"), F.lit(vendor).alias("source"),
+                         "qc_rule_no", F.col("record_count").alias("count"))
+
+
+def week_label_rows(counts: DataFrame, batch_id: str, vendor: str, as_of: _dt.date) -> DataFrame:
+    """Rule counts as rows of the rule-week history, labelled with the as-of date's Monday week."""
+    return counts.select(F.lit(batch_id).alias("batch_id"), F.lit(vendor).alias("source_name"),
+                         "qc_rule_no", "qc_rule", "record_count", F.lit(week_label_of(as_of)).alias("week_label"))
+
+
 def rule_count_history_rows(vendor_table: DataFrame, batch_id: str, vendor: str) -> DataFrame:
     """Rows to append to the rule count history for one vendor's batch."""
-    return rule_counts(vendor_table).select(
-        F.lit(batch_id).alias("batch_id"), F.lit(vendor).alias("vendor_name"),
-        "qc_rule_no", "qc_rule", F.col("record_count").alias("count"))
+    return batch_count_rows(rule_counts(vendor_table), batch_id, vendor)
 
 
 def weekly_exception_rows(vendor_table: DataFrame, vendor: str, as_of: _dt.date) -> DataFrame:
-    """Rows for the weekly exception counts; the rule text is dropped, not regrouped."""
-    return rule_counts(vendor_table).select(
-        F.lit(long_date_label_of(as_of)).alias("week"), F.lit(vendor).alias("source"),
-        "qc_rule_no", F.col("record_count").alias("count"))
+    """Rows to append to the weekly exception counts for one vendor's run date."""
+    return weekly_count_rows(rule_counts(vendor_table), vendor, as_of)
 
 
 def rule_week_history_rows(vendor_table: DataFrame, batch_id: str, vendor: str,
                            as_of: _dt.date) -> DataFrame:
-    """Rows for the rule-week history, labelled with the as-of date's Monday week."""
-    return rule_counts(vendor_table).select(
-        F.lit(batch_id).alias("batch_id"), F.lit(vendor).alias("source_name"),
-        "qc_rule_no", "qc_rule", "record_count",
-        F.lit(week_label_of(as_of)).alias("week_label"))
+    """Rows to append to the rule-week history for one vendor's batch."""
+    return week_label_rows(rule_counts(vendor_table), batch_id, vendor, as_of)
 
 
 def append_rows(rows: DataFrame, target: str) -> None:
@@ -74,48 +85,36 @@ def append_rows(rows: DataFrame, target: str) -> None:
     rows.write.mode("append").parquet(target)
 
 
+def append_once(rows: DataFrame, target: str, load: str) -> None:
+    """Add ``rows`` to the table at ``target`` as the load of that name.
+
+    Loads are partitions, so repeating one writes over its own rows only.
+    """
+    rows.write.mode("overwrite").parquet(f"{target}/load={quote(load, safe='')}")
+
+
 def overwrite_table(rows: DataFrame, target: str) -> None:
     """Replace the whole table at ``target`` in one write."""
     rows.write.mode("overwrite").parquet(target)
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
+def partition_folder(name: str, value: str | _dt.datetime | None) -> str:
+    """The folder that Spark gives a partition; it escapes the characters listed here."""
     if isinstance(value, _dt.datetime):
-        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        text = value.isoformat(sep=" ")
+        value = text.rstrip("0") if "." in text else text
+    return f"{name}=" + re.sub(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value or "__HIVE_DEFAULT_PARTITION__")
 
 
-def replace_partition(spark: SparkSession, table_path: str, schema: T.StructType,
-                      partition_cols: list[str], partition_values: dict, rows: DataFrame) -> None:
+def replace_partition(table_path: str, schema: T.StructType, partition: dict, rows: DataFrame) -> None:
     """Replace one partition of a partitioned parquet table with ``rows``.
 
-    The table is registered in the session catalog over its location, its partitions
-    are recovered, and a static-partition INSERT OVERWRITE swaps the partition. Empty
-    ``rows`` still remove the old partition. The catalog entry is dropped afterwards;
-    the table is external, so its files stay.
+    Only the partition's own folder is written, so other partitions aren't listed and may be
+    written at the same time. Empty ``rows`` still remove the old ones.
     """
-    name = f"vigilqc_hist_{uuid.uuid4().hex}"
-    data_cols = [f for f in schema.fields if f.name not in partition_cols]
-    part_fields = [schema[c] for c in partition_cols]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_fields)
-    parts = ", ".join(f"`{c}`" for c in partition_cols)
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({parts}) "
-              f"LOCATION '{table_path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spec = ", ".join(f"`{c}` = {_sql_literal(partition_values[c])}" for c in partition_cols)
-        select = ", ".join(f"`{f.name}`" for f in data_cols)
-        statement = f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {select} FROM "
-        # spark.sql formats its text with the DataFrame argument, so braces are doubled.
-        statement = statement.replace("{", "{{").replace("}", "}}") + "{rows}"
-        spark.sql(statement,
-                  rows=rows.select(*[F.col(f.name).cast(f.dataType) for f in data_cols]))
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    folder = "/".join(partition_folder(c, v) for c, v in partition.items())
+    data = [F.col(f.name).cast(f.dataType) for f in schema.fields if f.name not in partition]
+    rows.select(*data).write.mode("overwrite").parquet(f"{table_path}/{folder}")
 
 
 def write_partitioned(rows: DataFrame, table_path: str, partition_cols: list[str],
@@ -135,11 +134,10 @@ def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
-def replace_rule_count_batch(spark: SparkSession, history_path: str, new_rows: DataFrame,
+def replace_rule_count_batch(history_path: str, new_rows: DataFrame,
                              vendor: str, batch_id: str) -> None:
     """Load a vendor's batch into the rule count history, replacing that batch."""
-    replace_partition(spark, history_path, RULE_COUNT_HISTORY_SCHEMA,
-                      ["vendor_name", "batch_id"],
+    replace_partition(history_path, RULE_COUNT_HISTORY_SCHEMA,
                       {"vendor_name": vendor, "batch_id": batch_id}, new_rows)
 
 
@@ -150,11 +148,10 @@ def flagged_snapshot(vendor_table: DataFrame, batch_id: str, run_time: _dt.datet
             .withColumn("process_datetime", ntz_literal(run_time)))
 
 
-def write_flagged_snapshot(spark: SparkSession, history_path: str, snapshot: DataFrame,
+def write_flagged_snapshot(history_path: str, snapshot: DataFrame,
                            vendor: str, run_time: _dt.datetime) -> None:
     """Store a snapshot as the vendor's run at ``run_time``, replacing an earlier one."""
-    replace_partition(spark, history_path, FLAGGED_HISTORY_SCHEMA,
-                      ["vendor_id", "process_datetime"],
+    replace_partition(history_path, FLAGGED_HISTORY_SCHEMA,
                       {"vendor_id": vendor, "process_datetime": run_time}, snapshot)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilqc.session import run_dir
 from vigilqc.sources import tables
-from vigilqc.streaming import file_streams, qc_streams
+from vigilqc.streaming import file_streams, flagged_stream, qc_streams
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,10 +61,7 @@ def stream_csv_folder_combine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_newly_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newly flagged cases per run, emitted as snapshots stream in; the stream then ends."""
-    from vigilqc.streaming import flagged_stream
-    rows = _stream(spark, tables_dir, "flagged_case_hist")
+    """Newly flagged cases of every run, kept current as snapshots stream in."""
     base = run_dir(spark, "stream_newly_flagged")
-    flagged_stream.start_newly_flagged(rows, base).awaitTermination()
-    flagged_stream.finish(spark, base)
-    return flagged_stream.emitted(spark, base)
+    flagged_stream.start_newly_flagged(_stream(spark, tables_dir, "flagged_case_hist"), base).awaitTermination()
+    return flagged_stream.newly_flagged(spark, base)

@@ -1,127 +1,68 @@
-"""Newly flagged cases emitted run by run as flagged-case snapshots stream in.
-
-A vendor's run is complete once a later run of the same vendor has arrived, or when
-the stream is finished (``finish``). Each micro-batch:
-
-1. stores its rows in a run store partitioned by vendor, run time and micro-batch id
-   (a replayed micro-batch overwrites only its own partitions), and the runs it saw in
-   a small runs table;
-2. finds the complete runs not yet emitted from the runs table and a ledger of
-   emitted runs, then reads only those runs and the runs right before them from the
-   store (partition pruning);
-3. compares each such run with the vendor's run right before it (anti join on case id,
-   NULL cases always new, repeats kept) and writes the rows, then the ledger entry.
-
-The previous runs live in the store, not in per-key memory, so a vendor holding a third
-of the history is still compared by a partitioned join. A replay of a micro-batch
-recomputes the same runs (the ledger is read without its own entries) and
-overwrites the same output, so no run is emitted twice.
+"""Newly flagged cases kept current as flagged-case snapshots stream in, in any order.
+
+Deliveries go to the history store. Rows of a run can change what is new in that run and in
+the vendor's next one, so after each micro-batch just these runs are compared again with the
+run right before them (plain equality on the case id, NULL cases always new, repeats kept).
+The result is stored as the run's newest one and takes the place of the earlier: late rows
+are reported, rows they disprove are withdrawn, and a late run becomes the one before its
+successor. After every micro-batch the result is thus that of comparing all runs delivered.
+
+A repeated micro-batch writes the same results over its own, so a restart changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilqc.session import path_exists
+from vigilqc.streaming import history_store as store
+
+RESULTS = "patient_id long, case_id long, qc_rule_no int, vendor_id string, process_datetime timestamp_ntz, epoch long"
+COMPARED = "vendor_id string, process_datetime timestamp_ntz, epoch long"
 
-FINAL_EPOCH = 1 << 62
-
-STORE_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.LongType()),
-    T.StructField("case_id", T.LongType()),
-    T.StructField("qc_rule_no", T.IntegerType()),
-    T.StructField("vendor_id", T.StringType()),
-    T.StructField("process_datetime", T.TimestampNTZType()),
-    T.StructField("epoch", T.LongType()),
-])
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("vendor_id", T.StringType()),
-    T.StructField("process_datetime", T.TimestampNTZType()),
-    T.StructField("epoch", T.LongType()),
-])
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.LongType()),
-    T.StructField("case_id", T.LongType()),
-    T.StructField("qc_rule_no", T.IntegerType()),
-    T.StructField("vendor_id", T.StringType()),
-    T.StructField("process_datetime", T.TimestampNTZType()),
-    T.StructField("epoch", T.LongType()),
-])
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, empty before its first write; a table that can't be read is an error."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def emit_complete_runs(spark: SparkSession, base: str, epoch: int, final: bool = False) -> None:
-    seen_runs = _read(spark, f"{base}/runs", LEDGER_SCHEMA).where(F.col("epoch") <= epoch)
-    # A replayed micro-batch emits its own runs again, over what it wrote before.
-    ledger = _read(spark, f"{base}/ledger", LEDGER_SCHEMA).where(F.col("epoch") != epoch)
-    runs = seen_runs.select("vendor_id", "process_datetime").distinct()
-    w = Window.partitionBy("vendor_id").orderBy("process_datetime")
-    runs = (runs.withColumn("previous_run", F.coalesce(F.lag("process_datetime").over(w),
-                                                        F.col("process_datetime")))
-            .withColumn("is_last", F.lead("process_datetime").over(w).isNull()))
-    complete = runs if final else runs.where(~F.col("is_last"))
-    todo = complete.join(ledger.select("vendor_id", "process_datetime"),
-                         ["vendor_id", "process_datetime"], "left_anti").cache()
-    if not todo.isEmpty():
-        store = _read(spark, f"{base}/store", STORE_SCHEMA)
-        # Only the runs to emit and the runs right before them are read: the store is
-        # partitioned by vendor and run time, so these joins prune its partitions.
-        rows = store.join(todo.select("vendor_id", "process_datetime", "previous_run"),
-                          ["vendor_id", "process_datetime"], "inner")
-        wanted_prev = todo.select("vendor_id", F.col("previous_run").alias("process_datetime")).distinct()
-        seen = (store.join(wanted_prev, ["vendor_id", "process_datetime"], "left_semi")
-                .where(F.col("case_id").isNotNull())
-                .select("vendor_id", F.col("process_datetime").alias("previous_run"), "case_id")
-                .distinct())
-        new = (rows.join(seen, ["vendor_id", "previous_run", "case_id"], "left_anti")
-               .select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime",
-                       F.lit(epoch).cast("long").alias("epoch")))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(f"{base}/out"))
-        marks = todo.select("vendor_id", "process_datetime", F.lit(epoch).cast("long").alias("epoch"))
-        (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(f"{base}/ledger"))
-    todo.unpersist()
+def _write_epoch(rows: DataFrame, epoch: int, path: str) -> None:
+    (rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
-def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool = True) -> StreamingQuery:
-    spark = history_rows.sparkSession
+def compare_changed_runs(spark: SparkSession, base: str, epoch: int) -> None:
+    """Compare the runs that a micro-batch has rows for, and each vendor's run after them."""
+    ledger = store.versions(spark, f"{base}/history")
+    added = F.max((F.col("version") == 2 * epoch) & ~F.col("merged")).alias("added")
+    in_order = Window.partitionBy("vendor_id").orderBy("process_datetime")
+    runs = ledger.where("process_datetime IS NOT NULL").groupBy(*store.KEY, "process_datetime").agg(added).select(
+        "*", F.coalesce(F.lag("run").over(in_order), "run").alias("previous"), F.coalesce(F.lag("added").over(in_order), F.lit(False)).alias("follows"))
+    changed = runs.where("added OR follows").select(*store.KEY, "process_datetime", "previous").cache()
+    live = store.live_versions(ledger)
+    rows = store.stored(spark, f"{base}/history", live.join(changed, store.KEY, "left_semi")).join(changed.select(*store.KEY, "previous"), store.KEY)
+    before = changed.select("vendor_id", F.col("previous").alias("run")).distinct()
+    known = (store.stored(spark, f"{base}/history", live.join(before, store.KEY, "left_semi")).where("case_id IS NOT NULL")
+             .select("vendor_id", F.col("run").alias("previous"), "case_id").distinct())
+    new = rows.join(known, ["vendor_id", "previous", "case_id"], "left_anti")
+    _write_epoch(new.select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime"), epoch, f"{base}/results")
+    _write_epoch(changed.select("vendor_id", "process_datetime").coalesce(1), epoch, f"{base}/compared")
+    changed.unpersist()
 
+
+def start_newly_flagged(history_rows: DataFrame, base: str, available_now: bool = True) -> StreamingQuery:
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        rows = (batch.where(F.col("process_datetime").isNotNull())
-                .select("patient_id", "case_id", "qc_rule_no", "vendor_id", "process_datetime",
-                        F.lit(epoch).cast("long").alias("epoch")))
-        (rows.hint("rebalance", "vendor_id", "process_datetime").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("vendor_id", "process_datetime", "epoch").parquet(f"{base}/store"))
-        (rows.select("vendor_id", "process_datetime", "epoch").distinct()
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(f"{base}/runs"))
-        emit_complete_runs(spark, base, epoch)
-
-    writer = (history_rows.writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", f"{base}/checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def finish(spark: SparkSession, base: str) -> None:
-    """End of stream: every vendor's last run is complete too. The stream may still be resumed."""
-    last = _read(spark, f"{base}/ledger", LEDGER_SCHEMA).agg(F.max("epoch")).first()[0]
-    emit_complete_runs(spark, base, max(FINAL_EPOCH, (last or 0) + 1), final=True)
-
-
-def emitted(spark: SparkSession, base: str) -> DataFrame:
-    """The rows of every run in the ledger."""
-    ledger = _read(spark, f"{base}/ledger", LEDGER_SCHEMA)
-    return (_read(spark, f"{base}/out", OUTPUT_SCHEMA)
-            .join(ledger, ["vendor_id", "process_datetime", "epoch"], "left_semi")
-            .select("vendor_id", "process_datetime", "patient_id", "case_id", "qc_rule_no"))
+        store.add_batch(batch, f"{base}/history", epoch)
+        compare_changed_runs(batch.sparkSession, base, epoch)
+
+    writer = history_rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def newly_flagged(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's newest result: the newly flagged rows of all runs delivered so far."""
+    key = ["vendor_id", "process_datetime"]
+    newest = _read(spark, f"{base}/compared", COMPARED).groupBy(*key).agg(F.max("epoch").alias("epoch"))
+    return _read(spark, f"{base}/results", RESULTS).join(newest, [*key, "epoch"], "left_semi").select(*key, "patient_id", "case_id", "qc_rule_no")
