@@ -34,18 +34,25 @@ def _blank(doc: str | bytes) -> bool:
     return not doc.strip()
 
 
-def outline(doc: str | bytes | None) -> tuple[list[tuple[int, str, str]], str | None, str | None]:
-    """(lines as (depth, kind, content), reason, message); reason is None when well formed."""
+def parsed(doc: str | bytes | None) -> ET.Element | tuple[str, str]:
+    """The root of a well-formed document, else why there is none: reason and message."""
     if doc is None:
-        return [], NULL, "document is NULL"
+        return NULL, "document is NULL"
     if _blank(doc):
-        return [], EMPTY, "document is empty"
+        return EMPTY, "document is empty"
     try:
-        root = ET.fromstring(doc)
+        return ET.fromstring(doc)
     except ET.ParseError as exc:
-        return [], MALFORMED, f"not well-formed XML: {ErrorString(exc.code)}"
+        return MALFORMED, f"not well-formed XML: {ErrorString(exc.code)}"
     except (ValueError, LookupError, RecursionError) as exc:
-        return [], MALFORMED, f"not readable as XML: {type(exc).__name__}"
+        return MALFORMED, f"not readable as XML: {type(exc).__name__}"
+
+
+def outline(doc: str | bytes | None) -> tuple[list[tuple[int, str, str]], str | None, str | None]:
+    """(lines as (depth, kind, content), reason, message); reason is None when well formed."""
+    root = parsed(doc)
+    if isinstance(root, tuple):
+        return [], *root
     lines: list[tuple[int, str, str]] = []
     stack: list[tuple[ET.Element, int, bool]] = [(root, 0, False)]
     while stack:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilqc.operators import csv_combine as cc
+from vigilqc.operators import prescriptions as rx
 from vigilqc.session import run_dir
 from vigilqc.sources import tables
 
@@ -67,3 +68,16 @@ def combine_folders_from_disk(spark: SparkSession, folders: list[str],
     files = content.select(F.xxhash64("path").alias("file_id"), folder.alias("folder"), "file_name",
                            F.decode("content", "UTF-8").alias("body"))
     return combine_folders(cc.csv_file_records(files), out_dir or run_dir(spark, "csv_combined_disk"))
+
+
+def csv_drop_typed_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all drops into one typed prescription table; rejected records go to quarantine.
+
+    Files are parsed once. ``out_dir`` gets ``prescriptions`` and ``rejected``.
+    """
+    out = out_dir or run_dir(spark, "csv_drop_typed_load")
+    rx.judged_records(_records(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/_judged")
+    judged = spark.read.parquet(f"{out}/_judged")
+    rx.rejected(judged).write.mode("overwrite").parquet(f"{out}/rejected")
+    rx.loaded(judged).write.mode("overwrite").parquet(f"{out}/prescriptions")
+    return spark.read.parquet(f"{out}/prescriptions")

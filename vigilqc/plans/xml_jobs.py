@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilqc.operators import xml_outline as xo
+from vigilqc.operators.xml_cases import case_records
 from vigilqc.session import run_dir
 from vigilqc.sources import tables
 
@@ -40,3 +41,10 @@ def outline_xml_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
     from vigilqc.sources.xml_files import read_xml_documents
     docs = read_xml_documents(listing)
     return xo.xml_outline(docs)
+
+
+def xml_case_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the cases of all XML case updates to a table; bad documents give none."""
+    out = target or run_dir(spark, "xml_case_records")
+    case_records(tables.xml_feed_docs(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

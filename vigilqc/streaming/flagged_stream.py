@@ -36,7 +36,7 @@ def _write_epoch(rows: DataFrame, epoch: int, path: str) -> None:
 def compare_changed_runs(spark: SparkSession, base: str, epoch: int) -> None:
     """Compare the runs that a micro-batch has rows for, and each vendor's run after them."""
     ledger = store.versions(spark, f"{base}/history")
-    added = F.max((F.col("version") == 2 * epoch) & ~F.col("merged")).alias("added")
+    added = F.max(F.col("version") == 4 * epoch).alias("added")
     in_order = Window.partitionBy("vendor_id").orderBy("process_datetime")
     runs = ledger.where("process_datetime IS NOT NULL").groupBy(*store.KEY, "process_datetime").agg(added).select(
         "*", F.coalesce(F.lag("run").over(in_order), "run").alias("previous"), F.coalesce(F.lag("added").over(in_order), F.lit(False)).alias("follows"))
