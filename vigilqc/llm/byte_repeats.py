@@ -119,6 +119,9 @@ def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25, freq
         strings, docs = np.repeat(told["segment"], count) + step.astype(np.uint64) * STEP, np.repeat(told["doc"], count)
         order = np.argsort(strings)
         strings, docs = strings[order], docs[order]
+        low = np.uint64((1 << 22) - 1)
+        by_itself = np.zeros(int(low) + 1, bool)
+        by_itself[told["segment"][told["alone"] > 0] & low] = True
         rows: list[tuple] = []
         for data, offsets, ids, windows in _windows(table, length, gram) if len(table) else ():
             first, last, segment = _segments(windows, length)
@@ -131,6 +134,9 @@ def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25, freq
             gone = window[source < own]
             if told["alone"].any():
                 each, _, string = _segments(windows, length, True)
+                # Most strings differ from all that were sent by themselves in their low bits already.
+                maybe = by_itself[string & low]
+                each, string = each[maybe], string[maybe]
                 source = exchange.looked_up(string, strings, docs, np.iinfo(np.int64).max)
                 gone = np.concatenate([gone, each[source < ids[windows.owner[each]]]])
             rows += _left(data, offsets, windows.start[gone], length)
