@@ -114,32 +114,29 @@ def without_repeats(documents: DataFrame, length: int = 50, gram: int = 25, freq
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         _, told = exchange.known_keys(known, FIRST)
-        count = told["count"].astype(np.int64)
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(told["at"], count)
-        strings, docs = np.repeat(told["segment"], count) + step.astype(np.uint64) * STEP, np.repeat(told["doc"], count)
-        order = np.argsort(strings)
-        strings, docs = strings[order], docs[order]
+        told = told[np.argsort(told["segment"])]
+        single = told[told["alone"] > 0]
         low = np.uint64((1 << 22) - 1)
         by_itself = np.zeros(int(low) + 1, bool)
-        by_itself[told["segment"][told["alone"] > 0] & low] = True
+        by_itself[single["segment"] & low] = True
         rows: list[tuple] = []
         for data, offsets, ids, windows in _windows(table, length, gram) if len(table) else ():
-            first, last, segment = _segments(windows, length)
-            listed = np.isin(segment, told["segment"])
-            size = (last - first + 1)[listed]
-            at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            window = np.repeat(first[listed], size) + at
-            own = ids[windows.owner[window]]
-            source = exchange.looked_up(np.repeat(segment[listed], size) + at.astype(np.uint64) * STEP, strings, docs, np.iinfo(np.int64).max)
-            gone = window[source < own]
-            if told["alone"].any():
+            first, _, segment = _segments(windows, length)
+            begin, end = (np.searchsorted(told["segment"], segment, side) for side in ("left", "right"))
+            runs = end - begin
+            part = np.repeat(np.arange(len(first)), runs)
+            run = told[np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(begin, runs)]
+            gone = run["doc"] < ids[windows.owner[first[part]]]
+            start, count = windows.start[first[part[gone]]] + run["at"][gone], run["count"][gone].astype(np.int64)
+            if len(single):
                 each, _, string = _segments(windows, length, True)
                 # Most strings differ from all that were sent by themselves in their low bits already.
                 maybe = by_itself[string & low]
                 each, string = each[maybe], string[maybe]
-                source = exchange.looked_up(string, strings, docs, np.iinfo(np.int64).max)
-                gone = np.concatenate([gone, each[source < ids[windows.owner[each]]]])
-            rows += _left(data, offsets, windows.start[gone], length)
+                source = exchange.looked_up(string, single["segment"], single["doc"], np.iinfo(np.int64).max)
+                each = each[source < ids[windows.owner[each]]]
+                start, count = np.append(start, windows.start[each]), np.append(count, np.ones(len(each), np.int64))
+            rows += _left(data, offsets, start, start + count - 1 + length)
         span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string(), span))]
         return pa.table([table["doc_id"].combine_chunks() if len(table) else pa.array([], pa.int64()), *columns],
@@ -202,9 +199,9 @@ def _first_documents(group: np.ndarray, facts: np.ndarray, length: int) -> tuple
     return entry, told[number]
 
 
-def _left(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, length: int) -> Iterator[tuple]:
+def _left(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, stop: np.ndarray) -> Iterator[tuple]:
     """Counts, digest of the kept bytes and removed runs of each text of a block."""
-    change = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + length, minlength=len(data) + 1)
+    change = np.bincount(start, minlength=len(data) + 1) - np.bincount(stop, minlength=len(data) + 1)
     gone = np.cumsum(change)[:len(data)] > 0
     for i, j in zip(offsets[:-1], offsets[1:], strict=True):
         own = gone[i:j]
