@@ -25,7 +25,7 @@ from vigilqc.llm.storage import corpus_table, written
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5)
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 JAVA_NON_WORD = r"[^\p{L}\p{N}\p{M}_]+"
 
 
