@@ -44,12 +44,23 @@ def unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def squeezed(facts: np.ndarray) -> bytes:
+    """Facts as compressed bytes; those that hold text need about half the room."""
+    return pa.compress(facts.tobytes(), codec="zstd", asbytes=True)
+
+
+def facts_of(keys: bytes, facts: bytes, kind: str | np.dtype) -> np.ndarray:
+    """The facts of packed keys, one for each."""
+    size = len(keys) // 6 * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(facts, decompressed_size=size, codec="zstd", asbytes=True), kind)
+
+
 def by_bucket(chunk: int, keys: np.ndarray, facts: np.ndarray, buckets: int) -> pa.Table:
     """Rows for each bucket; ``keys`` are sorted, ``facts`` has one item for each."""
     shift = np.uint64(64 - buckets.bit_length() + 1) if buckets > 1 else None
     place = (keys >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(keys), np.int64)
     cuts = np.searchsorted(place, np.arange(buckets + 1))
-    rows = [(b, packed(keys[i:j]), facts[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+    rows = [(b, packed(keys[i:j]), squeezed(facts[i:j])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
     return pa.table([pa.array([chunk] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
                      pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())],
                     names=["chunk", "bucket", "keys", "facts"])
@@ -66,7 +77,7 @@ def answered(sent: DataFrame, kind: str, answer: Callable[..., tuple[np.ndarray,
     def gather(table: pa.Table) -> pa.Table:
         bucket, chunks = table["bucket"][0].as_py(), table["chunk"].to_pylist()
         keys = [unpacked(k.as_py()) for k in table["keys"]]
-        facts = np.frombuffer(b"".join(f.as_py() for f in table["facts"]), kind)
+        facts = np.concatenate([facts_of(k.as_py(), f.as_py(), kind) for k, f in zip(table["keys"], table["facts"], strict=True)])
         owner = np.repeat(np.arange(len(keys), dtype=np.int32), [len(k) for k in keys])
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
@@ -77,7 +88,7 @@ def answered(sent: DataFrame, kind: str, answer: Callable[..., tuple[np.ndarray,
         order = np.argsort(owner, kind="stable")
         keys, told = keys[order], told[order]
         cuts = np.searchsorted(owner[order], np.arange(len(chunks) + 1))
-        rows = [(c, bucket.to_bytes(4, "little") + packed(keys[i:j]), told[i:j].tobytes())
+        rows = [(c, bucket.to_bytes(4, "little") + packed(keys[i:j]), squeezed(told[i:j]))
                 for c, i, j in zip(chunks, cuts[:-1], cuts[1:], strict=True) if i < j]
         return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
                         names=["chunk", "keys", "facts"])
@@ -100,7 +111,7 @@ def known_keys(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     for k, f in zip(table["keys"], table["facts"], strict=True):
         data = k.as_py()
         keys.append(_marked(unpacked(data[4:]), np.uint64(int.from_bytes(data[:4], "little"))))
-        facts.append(np.frombuffer(f.as_py(), kind))
+        facts.append(facts_of(data[4:], f.as_py(), kind))
     keys, facts = np.concatenate(keys), np.concatenate(facts)
     order = np.argsort(keys, kind="stable")
     return keys[order], facts[order]
