@@ -33,8 +33,7 @@ class Windows:
     def __init__(self, codes: np.ndarray, first: np.ndarray, usable: np.ndarray, length: int, gram: int) -> None:
         self.hash = PrefixHash(codes)
         count = max(0, len(codes) - length + 1)
-        at = np.arange(max(0, len(codes) - gram + 1))
-        self.grams = mixed(self.hash.run(at, at + gram))
+        self.grams = mixed(self.hash.every(gram))
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[:count]
         fits = (np.arange(count) + length <= first[1:][owner]) & usable[owner]
         self.start = np.flatnonzero(fits)

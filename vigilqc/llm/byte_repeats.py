@@ -176,6 +176,15 @@ def _first_documents(group: np.ndarray, facts: np.ndarray, length: int) -> tuple
     if len(sort):
         place = facts["lead"][head][part[sort]].astype(np.int64) - at[sort] + width
         aligned = group_of[part[sort]].astype(np.int64) * (4 * width) + place
+        # A string whose hash no other has is equal to none and needs no place in the order.
+        content = begin[head][part[sort]] + at[sort]
+        string = mixed(hashes.run(content, content + length) + aligned.astype(np.uint64) * STEP)
+        alike = np.argsort(string)
+        same = string[alike][1:] == string[alike][:-1]
+        twin = np.zeros(len(sort), bool)
+        twin[alike[1:][same]] = twin[alike[:-1][same]] = True
+        sort, aligned = sort[twin], aligned[twin]
+    if len(sort):
         by_group = np.argsort(aligned, kind="stable")
         sort = sort[by_group]
         order_in, string = Suffixes(data, hashes, length).classes(begin[head][part[sort]] + at[sort], aligned[by_group])

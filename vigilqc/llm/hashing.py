@@ -40,6 +40,11 @@ class PrefixHash:
     def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
+    def every(self, size: int) -> np.ndarray:
+        """The hashes of all runs of ``size``, in order."""
+        count = max(0, len(self.sums) - size)
+        return (self.sums[size:] - self.sums[:count]) * self.inverse[:count]
+
 
 class Words:
     """The words of a batch of texts: byte positions, hashes, and where each text's words begin."""
