@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vigilqc.llm import exchange
 from vigilqc.llm.hashing import Words, in_blocks, mixed
-from vigilqc.llm.storage import corpus_table, written
+from vigilqc.llm.storage import corpus_table, release, written
 from vigilqc.operators.components import connected_components
 
 SETS = "doc_id long, n_shingles long, set_key binary, prefix array<long>, shared array<long>"
@@ -64,6 +64,7 @@ def document_sets(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     buckets = exchange.bucket_count(total)
 
     def send(table: pa.Table) -> pa.Table:
+        release()
         sets = shingle_sets(table["text"], size)
         keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
         # Only the order by rarity needs the counts, so a large one may stop at what fits.

@@ -18,7 +18,6 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilqc.llm.hashing import in_blocks
-from vigilqc.llm.storage import corpus_table
+from vigilqc.llm.storage import corpus_table, kept
 
 #: How byte-level vocabularies split text before merging: endings, letters, digits, marks, spaces.
 WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -221,9 +220,8 @@ class PairMerges:
         return b"".join(map(self.text.__getitem__, array("i", ids.tobytes()))).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
 def _loaded(file: bytes) -> PairMerges:
-    return PairMerges(file)
+    return kept((PairMerges, file), lambda: PairMerges(file))
 
 
 def tokenizer_file(path: str | None = None) -> bytes:

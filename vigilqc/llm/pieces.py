@@ -20,7 +20,6 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilqc.llm.storage import corpus_table
+from vigilqc.llm.storage import corpus_table, kept
 
 LETTERS = "A-Za-z\u00C0-\u1FFF"
 REMEMBERED = 400_000
@@ -164,9 +163,8 @@ def border_states(matrices: list[np.ndarray]) -> list[int]:
     return states[::-1]
 
 
-@lru_cache(maxsize=1)
 def _loaded(model: bytes) -> PieceModel:
-    return PieceModel(model)
+    return kept((PieceModel, model), lambda: PieceModel(model))
 
 
 def model_bytes(path: str | None = None) -> bytes:

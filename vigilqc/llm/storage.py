@@ -1,9 +1,11 @@
-"""Shared folders for written intermediates, and reading the corpus tables."""
+"""Shared folders for written intermediates, reading the corpus tables, and what workers keep."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Hashable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilqc.session import ensure_checkpoint_dir
@@ -24,3 +26,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_kept: dict = {}
+
+
+def kept(key: Hashable, make: Callable[[], object]) -> object:
+    """An object that a Python worker keeps between tasks, such as a model and what it remembers.
+
+    A worker serves one job after the other and keeps one object only, that of the last key.
+    """
+    if key not in _kept:
+        release()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def release() -> None:
+    """Give back the memory of what this worker keeps; for tasks that need it for themselves."""
+    if _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()

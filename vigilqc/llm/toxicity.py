@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilqc.llm.storage import corpus_table, written
+from vigilqc.llm.storage import corpus_table, release, written
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5)
@@ -158,6 +158,7 @@ def expected_severity(model: SeverityModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release()
         for texts in batches:
             yield texts.map(model.expected).astype("float64")
 
