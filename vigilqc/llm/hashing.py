@@ -77,7 +77,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def in_blocks(texts: pa.ChunkedArray | pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
+def in_blocks(texts: pa.ChunkedArray | pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, pa.Array]]:
     """Slices of up to ``most`` bytes (one text at least), each with its first row's number."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
