@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilqc.llm.storage import corpus_table, written
+from vigilqc.llm.storage import corpus_table, plainly_named, written
 
 #: Everything in ASCII that is neither a digit nor a letter separates words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -134,5 +134,6 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """A corpus stage: the documents that aren't contaminated."""
-    return (with_contamination(documents, corpus_table(spark, tables_dir, "benchmark"))
-            .where("NOT contamination.contaminated").select(*(F.col(f"`{c}`") for c in documents.columns)))
+    plain = plainly_named(documents)
+    return (with_contamination(plain, corpus_table(spark, tables_dir, "benchmark"))
+            .where("NOT contamination.contaminated").select(plain.columns).toDF(*documents.columns))

@@ -76,6 +76,7 @@ def document_sets(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
         return often, total[often]
 
     def prefixes(table: pa.Table, known: pa.Table) -> pa.Table:
+        release()
         keys, counts = exchange.known_keys(known, "<u4")
         rows = []
         for doc_id, own in zip(table["doc_id"].to_pylist(), shingle_sets(table["text"], size) if len(table) else [], strict=True):
@@ -235,6 +236,7 @@ def one_of_each_component(spark: SparkSession, documents: DataFrame, tables_dir:
     """
     found = near_duplicates(documents.select("doc_id", "text")).groupBy("doc_id").agg(
         F.count("*").alias("n_rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
-    kept = written(found.where("kept"), "kept")
-    once, repeated = (documents.join(kept.where(n), "doc_id", "left_semi").select(documents.columns) for n in ("n_rows = 1", "n_rows > 1"))
+    kept = written(found.where("kept").select(F.col("doc_id").alias("kept_id"), "n_rows"), "kept")
+    sides = (kept.where(n).select("kept_id") for n in ("n_rows = 1", "n_rows > 1"))
+    once, repeated = (documents.join(side, documents["doc_id"] == side["kept_id"], "left_semi") for side in sides)
     return once.union(repeated.union(documents.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"]))

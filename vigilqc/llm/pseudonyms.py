@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilqc.llm.storage import corpus_table
+from vigilqc.llm.storage import corpus_table, plainly_named, release
 
 KEY_CONF = "spark.vigilqc.pseudonymKey"
 ROUNDS = 10
@@ -257,13 +257,14 @@ def with_pseudonyms(documents: DataFrame, key: bytes, count: str | None = None)
 
     @F.pandas_udf("text string, n int")
     def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release()
         for texts in batches:
             yield pd.DataFrame([pseudonymized(t, key) for t in texts], columns=["text", "n"])
 
-    both = replace(documents["text"])
-    columns = [F.col("__new").getField("text").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    extra = [F.col("__new").getField("n").alias(count)] if count else []
-    return documents.withColumn("__new", both).select(*columns, *extra)
+    plain = plainly_named(documents)
+    columns = [F.col("replaced.text") if c == "text" else F.col(c) for c in plain.columns]
+    extra = [F.col("replaced.n")] if count else []
+    return plain.withColumn("replaced", replace("text")).select(*columns, *extra).toDF(*documents.columns, *([count] if count else []))
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Hashable
 
@@ -15,6 +16,11 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def plainly_named(documents: DataFrame) -> DataFrame:
+    """``documents`` with numbered names for all columns but doc_id and text, so that none clashes."""
+    return documents.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(documents.columns)))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path not used before, in the checkpoint folder that all executors share."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -43,7 +49,9 @@ def kept(key: Hashable, make: Callable[[], object]) -> object:
 
 
 def release() -> None:
-    """Give back the memory of what this worker keeps; for tasks that need it for themselves."""
-    if _kept:
-        _kept.clear()
-        pa.default_memory_pool().release_unused()
+    """Give back the memory of what this worker keeps and has freed, before tasks that need much."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
