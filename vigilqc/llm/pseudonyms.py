@@ -8,12 +8,17 @@ documents, different values stay different, and the key's holder can invert them
 
 Numbers are validated first: a number that passes the Luhn or IBAN check gets a pseudonym
 that passes it too; dates must exist in the calendar.
+
+Secrets are keys in a service's own format, private key blocks, and what stands after a name
+such as ``password`` or ``api_key``: anything in quotes, or an unquoted value of six characters
+or more with a digit. A bare hash, such as a commit id, is no secret and stays.
 """
 
 from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
 import secrets
 from collections.abc import Iterator
@@ -28,9 +33,20 @@ KEY_CONF = "spark.vigilqc.pseudonymKey"
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+          "December")
+MONTH = r"(?i:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sept?|september|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)\b"
+#: How keys of common services begin; pseudonyms keep this part.
+SERVICE_KEY = r"(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|sk-|sk_live_|xox[abprs]-|eyJ)"
+
 FOUND = re.compile(r"""
-    (?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])
-        |(?i:(?<=token\ =\ ")|(?<=secret\ =\ ")|(?<=api_key\ =\ ")|(?<=password\ =\ "))[^"\s]+(?="))
+    (?:(?i:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key)["']?[ ]{0,2}(?:=>|:=|[:=])[ ]{0,2}(?P<quote>["'])?
+        |(?P<service>(?<![0-9A-Za-z_-])(?="""  + SERVICE_KEY + r"""))
+        |-----BEGIN[ ][A-Z ]{0,20}PRIVATE[ ]KEY-----(?P<block>))
+    (?P<secret>(?(quote)[^"'\n]{1,512}(?=(?P=quote))
+        |(?(service)[A-Za-z0-9_.-]{19,2048}[A-Za-z0-9_-]
+        |(?(block)[A-Za-z0-9+/=\s]{16,8192}(?=-----END)
+        |(?=[^0-9\s"'()<>,;\[\]{}]{0,64}[0-9])[^\s"'()<>,;\[\]{}]{5,511}[^\s"'()<>,;\[\]{}.!?:](?![(\[]|[^\s"'()<>,;\[\]{}.!?:])))))
   | (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z0-9]))
   | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\ ?[0-9A-Z]{4}){2,7}(?:\ ?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))
   | (?P<ip>(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}
@@ -45,6 +61,9 @@ FOUND = re.compile(r"""
         |(?<![0-9A-Za-z+])(?<![0-9][.-])(?:1[.-])?[0-9]{3}(?P<dash>[ .-])[0-9]{3}(?P=dash)[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])
         |(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])
         |(?<![0-9A-Za-z+])(?<![0-9]-)[0-9]{9,19}(?![0-9A-Za-z]|-[0-9]))
+  | (?P<written>(?<![0-9A-Za-z])(?:""" + MONTH + r"""\.?[ ][0-9]{1,2}(?:st|nd|rd|th)?,?
+        |[0-9]{1,2}(?:st|nd|rd|th|\.)?[ ](?:of[ ])?""" + MONTH + r"""\.?,?)[ ][0-9]{4}(?![0-9A-Za-z]))
+  | (?P<ip6>(?<![0-9A-Za-z:.])(?=[A-Fa-f]{0,3}[0-9])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?(?![0-9A-Za-z]|:[0-9A-Fa-f]))
 """, re.X)
 #: Digits in any other grouping, looked for between the values above; ends before an address or date where it can.
 DIGITS = re.compile(r"""(?<![0-9A-Za-z])(?:
@@ -149,6 +168,34 @@ def _date_shape(day: int) -> tuple[bool, bool, bool]:
     return date.month < 10, date.day < 10, date.day > 12
 
 
+def _moved_day(day: int, key: bytes, inverse: bool) -> datetime.date:
+    """The pseudonym of a date, given and permuted as days since the first."""
+    moved = permuted(day, LAST_DAY - FIRST_DAY + 1, key, "date", inverse)
+    while _date_shape(moved) != _date_shape(day):
+        moved = permuted(moved, LAST_DAY - FIRST_DAY + 1, key, "date", inverse)
+    return datetime.date.fromordinal(FIRST_DAY + moved)
+
+
+def _written_date(text: str, key: bytes, inverse: bool) -> str:
+    """A date with its month as a word, in the same layout; months keep their length of name and case."""
+    name = re.search(MONTH, text)[0]
+    day, year = re.findall("[0-9]+", text)
+    month = next(i for i, m in enumerate(MONTHS, 1) if m[:3].lower() == name[:3].lower())
+    try:
+        days = datetime.date(int(year), month, int(day)).toordinal() - FIRST_DAY
+    except ValueError:
+        return text
+    if not 0 <= days <= LAST_DAY - FIRST_DAY:
+        return text
+    moved = _moved_day(days, key, inverse)
+    word = MONTHS[moved.month - 1] if name.capitalize() in MONTHS else MONTHS[moved.month - 1][:3]
+    word = word.upper() if name.isupper() else word.lower() if name.islower() else word
+    ending = "th" if 10 < moved.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(moved.day % 10, "th")
+    number = f"{moved.day:0{len(day)}d}"
+    text = re.sub(MONTH, word, text[:-4], count=1) + f"{moved.year:04d}"
+    return re.sub("[0-9]{1,2}(st|nd|rd|th)?", lambda m: number + (ending if m[1] else ""), text, count=1)
+
+
 def _refilled(text: str, characters: str) -> str:
     """``text`` with its letters and digits replaced in order by ``characters``."""
     rest = iter(characters)
@@ -159,14 +206,21 @@ def pseudonym(kind: str, text: str, key: bytes, inverse: bool = False) -> str:
     """The pseudonym of one found value, or the value of a pseudonym.
 
     Only a date that does not exist and an IBAN that fails its check are returned unchanged.
+    IPv6 addresses come out in their short form, whatever way they were written.
     """
     if kind == "secret":
+        if service := re.match(SERVICE_KEY, text):
+            return service[0] + _characters(text[service.end():], key, kind, inverse)
         return _characters(text, key, "hex" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text) else kind, inverse)
     if kind == "email":
         return _characters(text, key, kind, inverse)
     if kind == "ip":
         value = int.from_bytes(bytes(map(int, text.split("."))), "big")
         return ".".join(map(str, permuted(value, 1 << 32, key, kind, inverse).to_bytes(4, "big")))
+    if kind == "ip6":
+        return str(ipaddress.IPv6Address(permuted(int(ipaddress.IPv6Address(text)), 1 << 128, key, kind, inverse)))
+    if kind == "written":
+        return _written_date(text, key, inverse)
     if kind == "date":
         for form in DATE_FORMATS:
             try:
@@ -174,10 +228,7 @@ def pseudonym(kind: str, text: str, key: bytes, inverse: bool = False) -> str:
             except ValueError:
                 continue
             if 0 <= day <= LAST_DAY - FIRST_DAY:
-                moved = permuted(day, LAST_DAY - FIRST_DAY + 1, key, kind, inverse)
-                while _date_shape(moved) != _date_shape(day):
-                    moved = permuted(moved, LAST_DAY - FIRST_DAY + 1, key, kind, inverse)
-                fields = iter(re.findall("[0-9]+", datetime.date.fromordinal(FIRST_DAY + moved).strftime(form)))
+                fields = iter(re.findall("[0-9]+", _moved_day(day, key, inverse).strftime(form)))
                 return re.sub("[0-9]+", lambda m: next(fields)[-len(m[0]):], text)
         return text
     plain = re.sub("[^0-9A-Za-z]", "", text)
@@ -201,6 +252,13 @@ def pseudonym(kind: str, text: str, key: bytes, inverse: bool = False) -> str:
             return _refilled(text, moved)
 
 
+def _is_address(text: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(text))
+    except ValueError:
+        return False
+
+
 def personal_values(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of each value in ``text``, in order.
 
@@ -209,13 +267,16 @@ def personal_values(text: str) -> Iterator[tuple[str, int, int]]:
     """
     at = done = 0
     while match := FOUND.search(text, at):
-        kind, (start, end) = match.lastgroup, match.span()
+        kind, (start, end) = match.lastgroup, match.span(match.lastgroup)
         if kind == "card":
             digits = re.sub("[ -]", "", match[0])
             if luhn_digit(digits[:-1]) != digits[-1]:
                 at = start + 1
                 continue
             kind = "number"
+        if kind == "ip6" and not _is_address(match[0]):
+            at = start + 1
+            continue
         if kind == "iban":
             end = start + iban_size(match[0])
             if end == start:
@@ -229,7 +290,7 @@ def personal_values(text: str) -> Iterator[tuple[str, int, int]]:
 
 def pseudonymized(text: str | None, key: bytes) -> tuple[str | None, int]:
     """A text with its personal values replaced, and how many there were."""
-    if not text or not re.search("[0-9@\"]", text):
+    if not text or not re.search("[0-9@\"']", text):
         return text, 0
     parts, count, done = [], 0, 0
     for kind, start, end in personal_values(text):
