@@ -36,3 +36,10 @@ def test_fewer_rows_than_k_and_none(spark):
     df = spark.createDataFrame([(0, [1]), (5, [2]), (None, [3])], "vec_id long, vector array<long>")
     assert sorted(map(tuple, topk.top_k(df, F.col("vec_id") == 0).collect())) == [(0, 1, 5, 2)]
     assert topk.top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_a_repeated_query_asks_once(spark):
+    rows = [(0, [5, 1]), (0, [5, 1]), (0, [7, 1]), (1, [2, 0]), (1, [2, 0]), (2, [1, 0]), (3, [0, 0])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = topk.top_k(df, F.col("vec_id") == 0, k=4)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 10), (0, 2, 1, 10), (0, 3, 2, 5), (0, 4, 3, 0)]

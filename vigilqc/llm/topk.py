@@ -87,7 +87,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, n_pivots: int = 8,
     """(query_id, rank, vec_id, score) over ``vectors`` (vec_id, vector of longs).
 
     Ties go to the smaller id. Rows with the query's own id are no candidates; rows that
-    repeat another id count as candidates of their own. Vectors are compared only with
+    repeat another id count as candidates of their own. An id that repeats among the queries
+    asks once, with the smallest of its vectors. Vectors are compared only with
     vectors of their length, and scores must fit 64 bits. No vectors give no rows.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull())
@@ -98,7 +99,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, n_pivots: int = 8,
     pivots = np.array([[*r[0], *[0] * (width - len(r[0]))] for r in picked] or [[0]], "f8")
     place = F.xxhash64("vec_id", F.lit(1))
     table = _packed(vectors.withColumn("shard", F.pmod(place, F.lit(shards))), "shard", pivots)
-    asked = _packed(vectors.where(is_query).withColumn("block", F.pmod(place, F.lit(blocks))), "block", pivots)
+    queries = vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = _packed(queries.withColumn("block", F.pmod(place, F.lit(blocks))), "block", pivots)
     asked = asked.select("size", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
                          F.col("ids").alias("q_ids"), F.col("rows").alias("q_rows"), F.col("far").alias("q_far"))
 
