@@ -166,3 +166,17 @@ def test_text_lines_column_matches_python(spark):
     for i, s in enumerate(samples):
         want = None if s is None else (s.strip().splitlines() if s.strip() else [])
         assert got[i] == want, (s, got[i], want)
+
+
+def test_note_lines_match_the_notes(spark, sf001):
+    from vigilqc.operators.xml_cases import case_records, note_lines
+    from vigilqc.plans.xml_jobs import xml_note_lines
+    from vigilqc.sources.tables import xml_feed_docs
+    cases = case_records(xml_feed_docs(spark, sf001)).collect()
+    want = {(c.doc_id, c.case_no, c.case_ref, n, i, line) for c in cases for n, note in enumerate(c.notes or [], 1)
+            for i, line in enumerate((note or "").strip().splitlines(), 1)}
+    got = [tuple(r) for r in xml_note_lines(spark, sf001).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+    # made-up notes: blank, missing, and with an empty line inside
+    odd = spark.createDataFrame([(1, 1, None, [" ", None, "a\r\n\nb "]), (1, 2, "x", None)], "doc_id long, case_no int, case_ref string, notes array<string>")
+    assert [tuple(r) for r in note_lines(odd).collect()] == [(1, 1, None, 3, 1, "a"), (1, 1, None, 3, 2, ""), (1, 1, None, 3, 3, "b")]

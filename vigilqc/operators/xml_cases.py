@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilqc.functions.text import text_lines
 from vigilqc.functions.xmlcases import case_updates
 
 CASES = ("doc_id long, case_no int, vendor string, sent string, case_ref string, patient_ref string, status string, "
@@ -47,3 +48,14 @@ def case_records(docs: DataFrame) -> DataFrame:
     day = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
     events = F.transform("events", lambda e: F.struct(e["type"].alias("type"), e["code"].alias("code"), _typed(e["at"], day + r"\z", "date").alias("at")))
     return cases.withColumns({"sent": _typed(F.col("sent"), day + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\z", "timestamp_ntz"), "events": events})
+
+
+def note_lines(cases: DataFrame) -> DataFrame:
+    """The notes of ``cases`` line by line, numbered from 1 within their case and note.
+
+    Blank notes give no lines; blank lines inside a note stay, so the note can be put together again.
+    """
+    notes = cases.select("doc_id", "case_no", "case_ref", F.posexplode("notes").alias("note_no", "note"))
+    lines = notes.select("doc_id", "case_no", "case_ref", (F.col("note_no") + 1).alias("note_no"),
+                         F.posexplode(text_lines("note")).alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no") + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilqc.operators import xml_outline as xo
-from vigilqc.operators.xml_cases import case_records
+from vigilqc.operators.xml_cases import case_records, note_lines
 from vigilqc.session import run_dir
 from vigilqc.sources import tables
 
@@ -48,3 +48,8 @@ def xml_case_records(spark: SparkSession, tables_dir: str, target: str | None =
     out = target or run_dir(spark, "xml_case_records")
     case_records(tables.xml_feed_docs(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def xml_note_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What staff wrote about each case in the XML case updates, line by line, to search or review."""
+    return note_lines(case_records(tables.xml_feed_docs(spark, tables_dir)))
