@@ -43,3 +43,19 @@ def test_a_repeated_query_asks_once(spark):
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = topk.top_k(df, F.col("vec_id") == 0, k=4)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 10), (0, 2, 1, 10), (0, 3, 2, 5), (0, 4, 3, 0)]
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    rows = [(i, [i % 7, i % 11]) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = topk.top_k(df, F.col("vec_id") % 5 == 0, k=4, shard_rows=20)
+    assert sorted(map(tuple, found.collect())) == brute(rows, 4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_components_of_any_width(spark):
+    rows = [(i, [(-1) ** i * i * 10 ** (i % 3 * 3), 3 - i]) for i in range(200)]
+    rows += [(i, [10 ** 9 + i, i, -i * 10 ** 6]) for i in range(200, 400)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = topk.top_k(df, F.col("vec_id") % 5 == 0, k=3, shard_rows=50)
+    assert sorted(map(tuple, found.collect())) == brute(rows, 3)
