@@ -8,6 +8,7 @@ import io
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -185,3 +186,12 @@ def test_reads_real_folders(spark, scratch_dir):
     assert got == want
     with pytest.raises(FileNotFoundError):
         csv_jobs.combine_folders_from_disk(spark, [os.path.join(root, "missing")])
+
+
+def test_records_of_many_files_come_in_small_batches():
+    body = "a,b\n" + "x" * 300_000 + ",1\n"
+    files = pa.RecordBatch.from_pydict({"file_id": list(range(40)), "folder": ["/f"] * 40, "file_name": ["n.csv"] * 40, "body": [body] * 39 + [None]})
+    found = list(cc._parse_batches(iter([files])))
+    assert max(batch.nbytes for batch in found) < 2_000_000
+    rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    assert rows == [(i, "/f", "n.csv", n, cells) for i in range(39) for n, cells in enumerate(py_records(body))]

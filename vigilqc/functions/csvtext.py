@@ -12,15 +12,12 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections.abc import Iterator
 
 csv.field_size_limit(sys.maxsize)
 
 
-def csv_records(body: str | None) -> list[list[str]]:
-    """All records of a file body, in order; blank lines give none."""
-    if not body:
-        return []
-    if body.startswith("\ufeff"):
-        body = body[1:]
-    return [rec for rec in csv.reader(io.StringIO(body, newline="")) if rec]
-
+def each_record(body: str | None) -> Iterator[list[str]]:
+    """The records of a file body one by one, in order; blank lines give none."""
+    text = (body or "").removeprefix("\ufeff")
+    return filter(None, csv.reader(io.StringIO(text, newline="")))

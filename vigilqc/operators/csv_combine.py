@@ -14,8 +14,8 @@ separately:
 Parsing a body is per-file Python (the ``csv`` module) inside Arrow-batched tasks;
 everything else (selection, header choice, positional columns, the combined write) is
 Spark. A file is never split; input batches are bounded by Spark's Arrow batch size in
-bytes (``spark.sql.execution.arrow.maxBytesPerBatch``) and output batches by a row
-count, so a 6k-row file or a folder holding a third of all files only changes the
+bytes (``spark.sql.execution.arrow.maxBytesPerBatch``) and output batches by rows and
+characters, so a 6k-row file or a folder holding a third of all files only changes the
 amount of work per task, not the memory a batch needs.
 """
 
@@ -23,12 +23,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilqc.functions.csvtext import csv_records
+from vigilqc.functions.batches import each_row, small_batches
+from vigilqc.functions.csvtext import each_record
 
 POSITIONAL_COLUMNS = 7
 EARLIER_OUTPUT = "combined.csv"
@@ -41,7 +42,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
-_BATCH_ROWS = 20_000
+_ARROW = pa.schema([("file_id", pa.int64()), ("folder", pa.string()), ("file_name", pa.string()), ("rec_idx", pa.int32()),
+                    ("cells", pa.list_(pa.string()))])
 
 
 def name_status(file_name: Column | str) -> Column:
@@ -56,34 +58,18 @@ def readable_files(files: DataFrame) -> DataFrame:
     return files.where(name_status("file_name").isNull())
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out = {"file_id": [], "folder": [], "file_name": [], "rec_idx": [], "cells": []}
+def _file_records(file_id: int, folder: str, file_name: str, body: str | None) -> Iterator[tuple]:
+    return ((file_id, folder, file_name, idx, rec) for idx, rec in enumerate(each_record(body)))
 
-    def flush():
-        frame = pd.DataFrame(out)
-        for v in out.values():
-            v.clear()
-        return frame
 
-    for batch in batches:
-        for file_id, folder, file_name, body in zip(batch["file_id"], batch["folder"],
-                                                    batch["file_name"], batch["body"]):
-            for idx, rec in enumerate(csv_records(body)):
-                out["file_id"].append(file_id)
-                out["folder"].append(folder)
-                out["file_name"].append(file_name)
-                out["rec_idx"].append(idx)
-                out["cells"].append(rec)
-                if len(out["rec_idx"]) >= _BATCH_ROWS:
-                    yield flush()
-    if out["rec_idx"]:
-        yield flush()
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return small_batches(((len(row[-1] or ""), _file_records(*row)) for row in each_row(batches)), _ARROW)
 
 
 def csv_file_records(files: DataFrame) -> DataFrame:
     """Every record of every read file: (file_id, folder, file_name, rec_idx, cells)."""
     src = readable_files(files).select("file_id", "folder", "file_name", "body")
-    return src.mapInPandas(_parse_batches, RECORD_SCHEMA)
+    return src.mapInArrow(_parse_batches, RECORD_SCHEMA)
 
 
 def folder_headers(records: DataFrame) -> DataFrame:
