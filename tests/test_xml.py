@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from xml.parsers import expat
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -180,3 +181,12 @@ def test_note_lines_match_the_notes(spark, sf001):
     # made-up notes: blank, missing, and with an empty line inside
     odd = spark.createDataFrame([(1, 1, None, [" ", None, "a\r\n\nb "]), (1, 2, "x", None)], "doc_id long, case_no int, case_ref string, notes array<string>")
     assert [tuple(r) for r in note_lines(odd).collect()] == [(1, 1, None, 3, 1, "a"), (1, 1, None, 3, 2, ""), (1, 1, None, 3, 3, "b")]
+
+
+def test_lines_of_many_documents_come_in_small_batches():
+    doc = f"<a>{'x' * 300_000}</a>"
+    found = list(xo._outline_batches(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "xml": [doc] * 39 + [None]})])))
+    assert max(batch.nbytes for batch in found) < 2_000_000
+    rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    lines = [(i, n, *line, None, None) for i in range(39) for n, line in enumerate(outline(doc)[0], 1)]
+    assert rows == [*lines, (39, 1, None, None, None, "document is NULL", "null")]

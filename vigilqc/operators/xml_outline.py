@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigilqc.functions.batches import each_row, small_batches
 from vigilqc.functions.xmltree import outline
 
 OUTLINE_SCHEMA = T.StructType([
@@ -30,38 +31,25 @@ OUTLINE_SCHEMA = T.StructType([
 
 OUTLINE_COLUMNS = ["doc_id", "line_no", "depth", "kind", "content", "error"]
 
-_BATCH_ROWS = 20_000
+_ARROW = pa.schema([("doc_id", pa.int64()), ("line_no", pa.int32()), ("depth", pa.int32()),
+                    *((name, pa.string()) for name in ("kind", "content", "error", "reason"))])
 
 
-def _outline_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = {f.name: [] for f in OUTLINE_SCHEMA.fields}
+def _document_rows(doc_id: int, doc: str | bytes | None) -> Iterator[tuple]:
+    lines, reason, message = outline(doc)
+    if reason is not None:
+        yield doc_id, 1, None, None, None, message, reason
+    for i, line in enumerate(lines, start=1):
+        yield doc_id, i, *line, None, None
 
-    def flush():
-        frame = pd.DataFrame(cols).astype({"line_no": "Int32", "depth": "Int32"})
-        for v in cols.values():
-            v.clear()
-        return frame
 
-    def add(doc_id, line_no, depth, kind, content, error, reason):
-        for k, v in zip(cols, (doc_id, line_no, depth, kind, content, error, reason)):
-            cols[k].append(v)
-
-    for batch in batches:
-        for doc_id, doc in zip(batch["doc_id"], batch["xml"]):
-            lines, reason, message = outline(doc)
-            if reason is not None:
-                add(doc_id, 1, None, None, None, message, reason)
-            for i, (depth, kind, content) in enumerate(lines, start=1):
-                add(doc_id, i, depth, kind, content, None, None)
-                if len(cols["doc_id"]) >= _BATCH_ROWS:
-                    yield flush()
-    if cols["doc_id"]:
-        yield flush()
+def _outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return small_batches(((len(row[-1] or ""), _document_rows(*row)) for row in each_row(batches)), _ARROW)
 
 
 def outline_rows(docs: DataFrame) -> DataFrame:
     """Outline rows with the failure reason ('null', 'empty', 'malformed') kept."""
-    return docs.select("doc_id", "xml").mapInPandas(_outline_batches, OUTLINE_SCHEMA)
+    return docs.select("doc_id", "xml").mapInArrow(_outline_batches, OUTLINE_SCHEMA)
 
 
 def xml_outline(docs: DataFrame) -> DataFrame:
